@@ -121,8 +121,11 @@ def interpolated_quantiles(df: DataFrame, col: str, probs) -> tuple[int, dict]:
 
 
 def dense_keys(df: DataFrame, order_col: str, name: str, ranges: int | None = None,
-               cuts_from: DataFrame | None = None) -> DataFrame:
-    """Add ``name`` = 1..n in ascending ``order_col`` (which must be unique and non-NULL).
+               cuts_from: DataFrame | None = None, tiebreak=()) -> DataFrame:
+    """Add ``name`` = 1..n in ascending ``order_col`` (non-NULL), then ``tiebreak``.
+
+    ``order_col`` with ``tiebreak`` must order the rows uniquely; equal
+    ``order_col`` values always fall in the same range.
 
     The rows are cut into value ranges (frozen literal cut points), each
     range is counted, and a key is the range's offset plus the row's number
@@ -143,7 +146,7 @@ def dense_keys(df: DataFrame, order_col: str, name: str, ranges: int | None = No
         total += sizes.get(r, 0)
     offset = F.element_at(F.array(*[F.lit(o) for o in offsets]).cast("array<bigint>"),
                           F.col("_r") + 1)
-    w = Window.partitionBy("_r").orderBy(order_col)
+    w = Window.partitionBy("_r").orderBy(order_col, *tiebreak)
     return (ranged.withColumn(name, offset + F.row_number().over(w).cast("bigint"))
             .drop("_r"))
 

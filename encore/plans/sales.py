@@ -295,15 +295,16 @@ def quarterly_revenue_growth(spark: SparkSession, source_dir: str) -> DataFrame:
     return quarterly_growth(_lines(spark, source_dir))
 
 
-# Visuals of the sales dashboard and the attribute each one slices by.
-DASHBOARD_VISUALS = {
-    "total": None,
-    "year": F.year("day").cast("string"),
-    "country": F.col("country"),
-    "genre": F.col("genre_name"),
-    "media_type": F.col("media_type_name"),
-    "sales_rep": F.col("employee_id").cast("string"),
-}
+def dashboard_visuals() -> dict:
+    """Visuals of the sales dashboard and the attribute each one slices by."""
+    return {
+        "total": None,
+        "year": F.year("day").cast("string"),
+        "country": F.col("country"),
+        "genre": F.col("genre_name"),
+        "media_type": F.col("media_type_name"),
+        "sales_rep": F.col("employee_id").cast("string"),
+    }
 
 
 def sales_rollup(sales: DataFrame, by) -> DataFrame:
@@ -324,7 +325,7 @@ def dashboard_measures(sales: DataFrame) -> DataFrame:
     """
     tags = F.array(*[F.struct(F.lit(v).alias("visual"),
                               (c if c is not None else F.lit("all")).alias("member"))
-                     for v, c in DASHBOARD_VISUALS.items()])
+                     for v, c in dashboard_visuals().items()])
     tagged = sales.select(F.explode(tags).alias("t"), "amount", "quantity", "invoice_id",
                           "customer_id").select("t.visual", "t.member", "amount", "quantity",
                                                 "invoice_id", "customer_id")

@@ -103,6 +103,38 @@ def employee_revenue_extract(spark: SparkSession, source_dir: str, as_of=DEFAULT
         src["employee"], src["shopper"], src.invoices(), src["sex_list"], as_of))
 
 
+EXTRACT_SCHEMA = (
+    "employee_id bigint, employee_first_name string, employee_last_name string, sex string, "
+    "employee_hire_date date, employee_birth_date date, employee_age int, reports_to bigint, "
+    "employee_role string, total_invoices bigint, total_revenue decimal(20,2), "
+    "avg_revenue decimal(20,6)")
+
+
+def export_extract(spark: SparkSession, source_dir: str, path: str, as_of=DEFAULT_AS_OF) -> None:
+    """Write the employee extract as CSV files at ``path``."""
+    from ..sources.csv_files import export_csv
+    export_csv(employee_revenue_extract(spark, source_dir, as_of), path)
+
+
+def read_extract(spark: SparkSession, path: str) -> DataFrame:
+    """Read an exported employee extract with its fixed schema."""
+    from ..sources.csv_files import read_csv
+    return read_csv(spark, path, EXTRACT_SCHEMA)
+
+
+def extract_csv_location(spark: SparkSession, source_dir: str) -> str:
+    import posixpath
+    from ..sources.storage import warehouse_root
+    return posixpath.join(warehouse_root(spark, source_dir), "exports", "employee_extract_csv")
+
+
+def export_employee_extract_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hand the extract over as CSV files and read them back with the fixed schema."""
+    path = extract_csv_location(spark, source_dir)
+    export_extract(spark, source_dir, path)
+    return read_extract(spark, path)
+
+
 def extract_from_sources(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     src = SourceTables(spark, source_dir)
     return revenue_by_employee(src["employee"], src["shopper"], src.invoices(), src["sex_list"], as_of)
@@ -186,8 +218,11 @@ def label_by_edges(df: DataFrame, col: str, edges: list) -> DataFrame:
 
 
 def labelled_cohort(cohort: DataFrame) -> DataFrame:
-    """The cohort with exact tertile classes of total revenue."""
-    cohort = cohort.cache()
+    """The cohort with exact tertile classes of total revenue.
+
+    The cohort is checkpointed first: the edges need several passes over it.
+    """
+    cohort = cohort.checkpoint()
     _, edges = tertile_floors(cohort, "total_revenue")
     return label_by_edges(cohort, "total_revenue", edges)
 

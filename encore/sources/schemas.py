@@ -12,8 +12,19 @@ from pyspark.sql import types as T
 MONEY = T.DecimalType(10, 2)
 
 
+_TYPES = {
+    "bigint": T.LongType(), "int": T.IntegerType(), "string": T.StringType(),
+    "date": T.DateType(), "timestamp_ntz": T.TimestampNTZType(), "decimal(10,2)": MONEY,
+}
+
+
 def _fields(spec: str) -> T.StructType:
-    return T.StructType.fromDDL(spec)
+    """A schema from ``"name type, name type"`` (the types used by the sources)."""
+    fields = []
+    for item in spec.split(", "):
+        name, type_name = item.split(" ")
+        fields.append(T.StructField(name, _TYPES[type_name], True))
+    return T.StructType(fields)
 
 
 SOURCE_SCHEMAS: dict[str, T.StructType] = {
