@@ -46,3 +46,13 @@ def assert_same_rows(spark_rows, ref_rows, places=6):
     assert len(a) == len(b), f"row counts differ: {len(a)} vs {len(b)}"
     diff = [(x, y) for x, y in zip(a, b) if x != y]
     assert not diff, f"{len(diff)} rows differ, first: {diff[:3]}"
+
+
+def write_sources(spark, folder: str, rows: dict) -> str:
+    """Write a source folder with the given rows per table (empty tables elsewhere)."""
+    from encore.sources.schemas import SOURCE_SCHEMAS
+    for name, schema in SOURCE_SCHEMAS.items():
+        data = rows.get(name, [])
+        spark.createDataFrame(data, schema).coalesce(1).write.mode("overwrite").parquet(
+            f"{folder}/{name}.parquet")
+    return folder
