@@ -267,10 +267,18 @@ def holdout_from(frame: DataFrame, best: dict) -> DataFrame:
     return out
 
 
+def stored_holdout(frame: DataFrame) -> DataFrame:
+    """Hold-out predictions of the tuned families, stored beside the grid scores."""
+    spark = frame.sparkSession
+    path = work_location(spark, "modelling", frame_fingerprint(frame), "holdout")
+    if not storage.table_exists(spark, path):
+        storage.write_table(holdout_from(frame, best_of(tuned_scores(frame))), path)
+    return spark.read.parquet(path)
+
+
 def holdout_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each family's best candidate refitted on the training split, predicting the test split."""
-    frame = modelling_frame(spark, source_dir)
-    return holdout_from(frame, best_of(tuned_scores(frame))).checkpoint()
+    return stored_holdout(modelling_frame(spark, source_dir))
 
 
 def confusion_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
