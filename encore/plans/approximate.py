@@ -31,12 +31,12 @@ def approx_quantiles(df: DataFrame, col: str, probs=QUANTILE_PROBS,
 
 def approx_invoice_total_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate quantiles of invoice totals (one per invoice id) within one percent rank error."""
-    return approx_quantiles(SourceTables(spark, source_dir).invoices(), "total")
+    return approx_quantiles(SourceTables(spark, source_dir).invoices("total"), "total")
 
 
 def approx_monthly_distinct_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate distinct buying customers per calendar month (HyperLogLog++)."""
-    inv = SourceTables(spark, source_dir).invoices()
+    inv = SourceTables(spark, source_dir).invoices("customer_id", "invoice_date")
     return inv.groupBy(F.year("invoice_date").cast("int").alias("year"),
                        F.month("invoice_date").cast("int").alias("month")).agg(
         F.approx_count_distinct("customer_id", DISTINCT_RSD).cast("bigint").alias("customers"))
@@ -58,7 +58,7 @@ def approx_top_tracks_by_units(spark: SparkSession, source_dir: str, n: int = 20
     per-partition top-n and a merge; the counts it returns are exact, which
     is within any error bound.
     """
-    per_track = SourceTables(spark, source_dir).lines().groupBy("track_id").agg(
+    per_track = SourceTables(spark, source_dir).lines("track_id", "quantity").groupBy("track_id").agg(
         F.sum("quantity").cast("bigint").alias("est_units"))
     order = [F.col("est_units").desc(), F.col("track_id")]
     top = per_track.orderBy(*order).limit(n)

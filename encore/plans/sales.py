@@ -52,15 +52,17 @@ def sales_lines(src: SourceTables, start: dt.date = CALENDAR_START,
     media_type_name, genre_name.
     """
     day = F.to_date("invoice_date")
-    invoices = (src.invoices()
-                .where(day.between(F.lit(start.isoformat()).cast("date"),
-                                   F.lit(end.isoformat()).cast("date")))
+    # A range on the raw timestamp, so that Parquet row groups outside it are skipped.
+    first = F.lit(f"{start.isoformat()} 00:00:00").cast("timestamp_ntz")
+    after = F.lit(f"{(end + dt.timedelta(days=1)).isoformat()} 00:00:00").cast("timestamp_ntz")
+    invoices = (src.invoices("customer_id", "invoice_date", "billing_country")
+                .where((F.col("invoice_date") >= first) & (F.col("invoice_date") < after))
                 .select("invoice_id", "customer_id", day.alias("day"),
                         normalized_key(fill_missing(F.col("billing_country"))).alias("country")))
     served = (src["shopper"].select("customer_id", F.col("support_rep_id").alias("employee_id"))
               .join(src["employee"].select("employee_id"), "employee_id", "left_semi"))
     inv = invoices.join(served, "customer_id", "inner")
-    lines = src.lines().select("invoice_line_id", "invoice_id", "track_id", "unit_price", "quantity")
+    lines = src.lines("invoice_id", "track_id", "unit_price", "quantity")
     joined = lines.join(inv, "invoice_id", "inner")
     with_product = join_checked(joined, catalogue(src), "track_id", "inner")
     return with_product.withColumn("amount", F.col("unit_price") * F.col("quantity"))
@@ -191,7 +193,7 @@ def purchase_gaps(invoices: DataFrame) -> DataFrame:
 
 def customer_purchase_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Days between consecutive invoices of each customer, summarized per customer."""
-    return purchase_gaps(SourceTables(spark, source_dir).invoices())
+    return purchase_gaps(SourceTables(spark, source_dir).invoices("customer_id", "invoice_date"))
 
 
 def monthly_by_country(sales: DataFrame) -> DataFrame:

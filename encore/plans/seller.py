@@ -100,7 +100,7 @@ def employee_revenue_extract(spark: SparkSession, source_dir: str, as_of=DEFAULT
     """
     src = SourceTables(spark, source_dir)
     return sort_by_revenue(revenue_by_employee(
-        src["employee"], src["shopper"], src.invoices(), src["sex_list"], as_of))
+        src["employee"], src["shopper"], src.invoices("customer_id", "total"), src["sex_list"], as_of))
 
 
 EXTRACT_SCHEMA = (
@@ -137,7 +137,8 @@ def export_employee_extract_csv(spark: SparkSession, source_dir: str) -> DataFra
 
 def extract_from_sources(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     src = SourceTables(spark, source_dir)
-    return revenue_by_employee(src["employee"], src["shopper"], src.invoices(), src["sex_list"], as_of)
+    return revenue_by_employee(src["employee"], src["shopper"], src.invoices("customer_id", "total"),
+                               src["sex_list"], as_of)
 
 
 def top_sellers(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame:
@@ -271,7 +272,7 @@ def standardized_features(spark: SparkSession, source_dir: str) -> DataFrame:
 def customers_per_rep(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many shoppers each employee serves, how many bought, and their invoices."""
     src = SourceTables(spark, source_dir)
-    per_customer = src.invoices().groupBy("customer_id").agg(F.count("invoice_id").alias("_inv"))
+    per_customer = src.invoices("customer_id").groupBy("customer_id").agg(F.count("invoice_id").alias("_inv"))
     per_rep = (src["shopper"].select("customer_id", "support_rep_id")
                .join(per_customer, "customer_id", "left")
                .groupBy("support_rep_id")
@@ -294,10 +295,10 @@ def employee_revenue_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
     rows, and a hot shopper or track costs one row per year.
     """
     src = SourceTables(spark, source_dir)
-    per_invoice = src.lines().groupBy("invoice_id").agg(
+    per_invoice = src.lines("invoice_id", "unit_price", "quantity").groupBy("invoice_id").agg(
         F.sum("quantity").alias("_units"),
         F.sum(F.col("unit_price") * F.col("quantity")).alias("_rev"))
-    per_customer_year = (src.invoices().select("invoice_id", "customer_id",
+    per_customer_year = (src.invoices("customer_id", "invoice_date").select("invoice_id", "customer_id",
                                                F.year("invoice_date").alias("year"))
                          .join(per_invoice, "invoice_id", "inner")
                          .groupBy("customer_id", "year")
@@ -323,7 +324,8 @@ def manager_team_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue of each employee's whole team (self plus all direct and indirect reports)."""
     src = SourceTables(spark, source_dir)
     employee = src["employee"]
-    revenue = revenue_by_employee(employee, src["shopper"], src.invoices(), src["sex_list"]).select(
+    revenue = revenue_by_employee(employee, src["shopper"], src.invoices("customer_id", "total"),
+                                  src["sex_list"]).select(
         F.col("employee_id").alias("member"),
         F.coalesce("total_revenue", F.lit(0).cast("decimal(20,2)")).alias("_rev"))
     teams = (ancestor_pairs(employee).join(revenue, "member", "inner")

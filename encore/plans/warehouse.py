@@ -265,7 +265,7 @@ def load_sales_info_dimension(spark: SparkSession, source_dir: str) -> DataFrame
     """Build and write the line-grain sales-info dimension."""
     src = SourceTables(spark, source_dir)
     root = storage.warehouse_root(spark, source_dir)
-    joined = (src.lines().join(src.invoices().select("invoice_id", *BILLING_FIELDS),
+    joined = (src.lines().join(src.invoices(*BILLING_FIELDS),
                                "invoice_id", "inner").checkpoint())
     keyed = dense_keys(joined, "invoice_line_id", "invoice_line_key")
     return storage.write_table(dim_sales_info_of(keyed), posixpath.join(root, "current", "dim_sales_info"))

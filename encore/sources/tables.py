@@ -36,13 +36,25 @@ class SourceTables:
     def __getitem__(self, name: str) -> DataFrame:
         return read_table(self.spark, self.source_dir, name)
 
-    def invoices(self) -> DataFrame:
-        """One row per invoice_id (repeats are identical copies)."""
-        return self["invoice"].dropDuplicates(["invoice_id"])
-
-    def lines(self) -> DataFrame:
-        """One row per invoice_line_id (repeats are identical copies)."""
-        return self["invoice_line"].dropDuplicates(["invoice_line_id"])
+    def invoices(self, *columns: str) -> DataFrame:
+        """One row per invoice_id (repeats are identical copies).
+
+        Repeats are removed with a hash aggregate over the kept columns
+        (identical copies stay identical in any projection).  With
+        ``columns``, only the id and those columns are read; without, every
+        column is kept.
+        """
+        return self._unique("invoice", "invoice_id", columns)
+
+    def lines(self, *columns: str) -> DataFrame:
+        """One row per invoice_line_id (repeats are identical copies); see :meth:`invoices`."""
+        return self._unique("invoice_line", "invoice_line_id", columns)
+
+    def _unique(self, name: str, key: str, columns) -> DataFrame:
+        df = self[name]
+        if columns:
+            df = df.select(key, *[c for c in columns if c != key])
+        return df.distinct()
 
     def as_dict(self, names) -> dict[str, DataFrame]:
         return {name: self[name] for name in names}
