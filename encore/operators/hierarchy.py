@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import cut_lineage
+
 def _parents(employee: DataFrame, id_col: str, parent_col: str) -> DataFrame:
     """(id, parent) with parent NULL when it is NULL or names no employee."""
     ids = employee.select(F.col(id_col).alias("_pid")).distinct()
@@ -40,7 +42,7 @@ def management_chain(employee: DataFrame, id_col: str = "employee_id",
         F.coalesce("parent", "id").alias("anc"),
         F.when(F.col("parent").isNull(), 0).otherwise(1).alias("steps"),
         F.col("parent").isNull().alias("done"))
-    state = state.checkpoint()
+    state = cut_lineage(state)
     pending = state.where(~F.col("done")).count()
     rounds = 0
     while pending and rounds < max_rounds:
@@ -52,7 +54,7 @@ def management_chain(employee: DataFrame, id_col: str = "employee_id",
                               (F.col("steps") + F.col("a_steps")).alias("steps"),
                               F.col("a_done").alias("done"))
         state = state.where(F.col("done")).unionByName(moved)
-        state = state.checkpoint()
+        state = cut_lineage(state)
         still = state.where(~F.col("done")).count()
         if still == pending:
             break
@@ -80,10 +82,10 @@ def ancestor_pairs(employee: DataFrame, id_col: str = "employee_id",
     rounds = 0
     while rounds < max_rounds:
         rounds += 1
-        fresh = frontier.join(pairs, ["member", "leader"], "left_anti").distinct().checkpoint()
+        fresh = cut_lineage(frontier.join(pairs, ["member", "leader"], "left_anti").distinct())
         if fresh.isEmpty():
             break
-        pairs = pairs.unionByName(fresh).checkpoint()
+        pairs = cut_lineage(pairs.unionByName(fresh))
         frontier = (fresh.join(links, F.col("leader") == F.col("l_id"), "inner")
                     .select("member", F.col("l_parent").alias("leader")))
     return pairs

@@ -45,11 +45,24 @@ def class_positions(df: DataFrame, id_col: str, label_col: str, seed: int = 42,
 
 
 def stratified_folds(df: DataFrame, id_col: str, label_col: str, k: int = 5,
-                     seed: int = 42) -> DataFrame:
+                     seed: int = 42, keep_position: bool = False) -> DataFrame:
     """Add ``fold`` in 0..k-1: position inside the class modulo k, so each class's
-    fold sizes differ by at most one."""
-    return (class_positions(df, id_col, label_col, seed)
-            .withColumn("fold", (F.col("_pos") % k).cast("int")).drop("_pos", "_class_size"))
+    fold sizes differ by at most one.  With ``keep_position`` the position
+    itself is kept as ``class_pos``."""
+    out = (class_positions(df, id_col, label_col, seed)
+           .withColumn("fold", (F.col("_pos") % k).cast("int")).drop("_class_size"))
+    if keep_position:
+        return out.withColumnRenamed("_pos", "class_pos")
+    return out.drop("_pos")
+
+
+def position_without_fold(pos, fold: int, k: int = 5):
+    """Position among the rows outside ``fold``, for a row at class position ``pos``.
+
+    Folds cycle through class positions (fold = position mod k), so the rows
+    of ``fold`` before ``pos`` number (pos - fold + k - 1) div k.
+    """
+    return pos - F.floor((pos - F.lit(fold) + F.lit(k - 1)) / F.lit(k))
 
 
 def stratified_split(df: DataFrame, id_col: str, label_col: str, holdout: float = 0.2,

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..session import cut_lineage
 from ..sources.tables import SourceTables
 from .seller import label_by_edges, seller_cohort
 
@@ -44,7 +45,7 @@ def approx_monthly_distinct_customers(spark: SparkSession, source_dir: str) -> D
 
 def approx_performance_labels(spark: SparkSession, source_dir: str) -> DataFrame:
     """Performance classes from sketch-based revenue tertiles (rank error under n / 1000)."""
-    cohort = seller_cohort(spark, source_dir).checkpoint()
+    cohort = cut_lineage(seller_cohort(spark, source_dir))
     edges = cohort.agg(F.percentile_approx("total_revenue", [1 / 3, 2 / 3], 1000)).first()[0] or []
     return label_by_edges(cohort, "total_revenue", edges).select(
         "employee_id", "total_revenue", "performance_label", "performance_label_encoded")

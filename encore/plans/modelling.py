@@ -17,6 +17,7 @@ skill.
 
 from __future__ import annotations
 
+import math
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,10 +26,10 @@ from pyspark.sql import functions as F
 from ..operators import evaluation as ev
 from ..operators.models import Candidate, fit_pairwise_svms, with_features
 from ..operators.neighbors import knn_vote
-from ..operators.sampling import class_positions, stratified_folds as assign_folds, \
+from ..operators.sampling import position_without_fold, stratified_folds as assign_folds, \
     stratified_split as assign_split
 from ..sources import storage
-from ..session import work_location
+from ..session import cut_lineage, work_location
 from .seller import (MODEL_INPUTS, cohort_of, export_extract, extract_csv_location, labelled_cohort,
                      read_extract, standardize, standardized_cohort, tenure_features_of)
 
@@ -55,10 +56,10 @@ def frame_from_extract(extract: DataFrame) -> DataFrame:
 
 
 def with_folds_and_split(standardized: DataFrame) -> DataFrame:
-    cohort = standardized.withColumn("label", F.col("performance_label_encoded")).checkpoint()
-    folded = assign_folds(cohort, "employee_id", "label", FOLDS, SEED).checkpoint()
+    cohort = cut_lineage(standardized.withColumn("label", F.col("performance_label_encoded")))
+    folded = cut_lineage(assign_folds(cohort, "employee_id", "label", FOLDS, SEED, keep_position=True))
     split = assign_split(folded, "employee_id", "label", 0.2, SEED)
-    return split.checkpoint()
+    return cut_lineage(split)
 
 
 def modelling_frame(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -321,25 +322,33 @@ def feature_importance(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def learning_curve(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean training and validation accuracy of each family's best candidate at five
-    training-set sizes, under five-fold cross-validation."""
-    frame = modelling_frame(spark, source_dir)
+    training-set sizes, under five-fold cross-validation.
+
+    The training rows of fold f at fraction q are, per class, the first
+    floor(q * m) (at least one) of the m rows outside fold f, in the same
+    seeded order that assigned the folds; a row's place in that order is a
+    closed form of its class position, so no extra ranking job is needed.
+    """
+    frame = modelling_frame(spark, source_dir).cache()
     best = best_of(tuned_scores(frame))
+    sizes = {(r["label"], r["fold"]): r["count"] for r in frame.groupBy("label", "fold").count().collect()}
+    totals: dict = {}
+    for (c, _), n in sizes.items():
+        totals[c] = totals.get(c, 0) + n
     jobs = [(fam, GRID[best[fam][3]][1], f, frac) for fam in FAMILIES for f in range(FOLDS)
             for frac in LEARNING_FRACTIONS]
 
     def run(job):
         fam, params, f, frac = job
-        others = frame.where(F.col("fold") != f)
-        ranked = class_positions(others.drop("_pos", "_class_size"), "employee_id", "label",
-                                 SEED + 1, "_lc_pos")
-        # a class-stratified prefix: floor(frac * class size) rows, at least one per class
-        keep = F.greatest(F.floor(F.col("_class_size") * F.lit(frac) + F.lit(1e-9)), F.lit(1))
-        train = ranked.where(F.col("_lc_pos") < keep).cache()
-        n = train.count()
+        keep = {c: max(1, int(math.floor(frac * (totals[c] - sizes.get((c, f), 0)) + 1e-9)))
+                for c in totals}
+        limit = F.create_map(*[x for c, n in keep.items() for x in (F.lit(c), F.lit(n))])
+        train = frame.where((F.col("fold") != f) &
+                            (position_without_fold(F.col("class_pos"), f, FOLDS) < limit[F.col("label")]))
         model = _candidate(fam, params).fit(train)
         train_acc = _accuracy(model.predict(train))
         val_acc = _accuracy(model.predict(frame.where(F.col("fold") == f)))
-        train.unpersist()
+        n = sum(min(keep[c], totals[c] - sizes.get((c, f), 0)) for c in keep)
         return fam, frac, n, train_acc, val_acc
 
     with ThreadPoolExecutor(max_workers=FIT_THREADS) as pool:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import profiling as P
+from ..session import cut_lineage
 from .modelling import INPUTS, modelling_frame
 from .seller import (COHORT_COLUMNS, labelled_cohort, seller_cohort, standardized_cohort,
                      tenure_features)
@@ -37,7 +38,7 @@ def feature_correlation_matrix(spark: SparkSession, source_dir: str) -> DataFram
 
 def revenue_box_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Box-plot figures of total revenue over all employees, before the cohort filter."""
-    return P.box_stats(tenure_features(spark, source_dir).checkpoint(), "total_revenue")
+    return P.box_stats(cut_lineage(tenure_features(spark, source_dir)), "total_revenue")
 
 
 def training_feature_box_stats(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -48,12 +49,12 @@ def training_feature_box_stats(spark: SparkSession, source_dir: str) -> DataFram
 
 def feature_histograms(spark: SparkSession, source_dir: str) -> DataFrame:
     """Twenty equal-width bins per scaled input over the whole cohort (60 rows)."""
-    return P.histograms(standardized_cohort(spark, source_dir).checkpoint(), INPUTS, 20)
+    return P.histograms(cut_lineage(standardized_cohort(spark, source_dir)), INPUTS, 20)
 
 
 def _labelled(spark: SparkSession, source_dir: str) -> DataFrame:
-    return labelled_cohort(seller_cohort(spark, source_dir)).withColumn(
-        "label", F.col("performance_label_encoded")).checkpoint()
+    return cut_lineage(labelled_cohort(seller_cohort(spark, source_dir)).withColumn(
+        "label", F.col("performance_label_encoded")))
 
 
 def class_density_curves(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from ..functions.dates import age_years, as_date_literal
 from ..functions.numeric import round_half_even, truncated_mean
 from ..operators.hierarchy import ancestor_pairs, management_chain
 from ..operators.ordering import order_statistics, row_count
+from ..session import cut_lineage
 from ..sources.tables import SourceTables
 
 # Reference date for ages and tenure (the day the extract was taken).
@@ -223,7 +224,7 @@ def labelled_cohort(cohort: DataFrame) -> DataFrame:
 
     The cohort is checkpointed first: the edges need several passes over it.
     """
-    cohort = cohort.checkpoint()
+    cohort = cut_lineage(cohort)
     _, edges = tertile_floors(cohort, "total_revenue")
     return label_by_edges(cohort, "total_revenue", edges)
 

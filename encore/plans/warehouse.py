@@ -24,6 +24,7 @@ from ..functions.dates import date_key
 from ..functions.text import fill_missing
 from ..operators.joins import join_checked
 from ..operators.ordering import dense_keys
+from ..session import cut_lineage
 from ..sources import storage
 from ..sources.schemas import STAGED_TABLES
 from ..sources.tables import SourceTables, read_table
@@ -167,7 +168,7 @@ def invoice_keys(invoices: DataFrame, customers: DataFrame, employees: DataFrame
 def keyed_lines(lines: DataFrame, inv_keys: DataFrame) -> DataFrame:
     """Distinct lines that match an invoice, numbered 1..n by line id, with
     the invoice's billing fields and keys."""
-    joined = lines.join(inv_keys, "invoice_id", "inner").checkpoint()
+    joined = cut_lineage(lines.join(inv_keys, "invoice_id", "inner"))
     return dense_keys(joined, "invoice_line_id", "invoice_line_key")
 
 
@@ -234,7 +235,7 @@ def build_tables(src: SourceTables, invoices: DataFrame | None = None,
     inv_keys = invoice_keys(invoices, customers, employees, calendar_size(), calendar)
     keyed = keyed_lines(lines, inv_keys)
     if checkpoint_lines:
-        keyed = keyed.checkpoint()
+        keyed = cut_lineage(keyed)
     return Warehouse(employees, customers, dim_sales_info_of(keyed), calendar, products,
                      fact_sales_of(keyed, products), keyed)
 
@@ -265,8 +266,7 @@ def load_sales_info_dimension(spark: SparkSession, source_dir: str) -> DataFrame
     """Build and write the line-grain sales-info dimension."""
     src = SourceTables(spark, source_dir)
     root = storage.warehouse_root(spark, source_dir)
-    joined = (src.lines().join(src.invoices(*BILLING_FIELDS),
-                               "invoice_id", "inner").checkpoint())
+    joined = cut_lineage(src.lines().join(src.invoices(*BILLING_FIELDS), "invoice_id", "inner"))
     keyed = dense_keys(joined, "invoice_line_id", "invoice_line_key")
     return storage.write_table(dim_sales_info_of(keyed), posixpath.join(root, "current", "dim_sales_info"))
 

@@ -64,3 +64,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_location(spark: SparkSession, *parts: str) -> str:
     """A path below the shared work folder (``<checkpoint dir>/encore/...``)."""
     return posixpath.join(checkpoint_root(spark), "encore", *parts)
+
+
+def cut_lineage(df):
+    """Checkpoint ``df`` to the shared checkpoint folder (eagerly) and return it.
+
+    Used where a plan is read several times or grows with each round of an
+    iterative job; a lost executor then recomputes from the checkpoint, not
+    from the sources.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

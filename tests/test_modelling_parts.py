@@ -97,3 +97,12 @@ def test_precision_recall_curve(spark):
     assert got[0.8] == (2 / 3, 1.0)
     assert got[0.1] == (0.5, 1.0)
     assert got[None] == (1.0, 0.0)
+
+
+def test_position_without_fold(spark):
+    from encore.operators.sampling import position_without_fold
+    df = spark.createDataFrame([(p,) for p in range(40)], "pos long")
+    for f in range(5):
+        got = [r[0] for r in df.where(df.pos % 5 != f).orderBy("pos")
+               .select(position_without_fold(df.pos, f, 5)).collect()]
+        assert got == list(range(len(got)))
