@@ -377,7 +377,7 @@ def seller_performance_classification(spark: SparkSession, source_dir: str) -> D
     export_extract(spark, source_dir, path)
     frame = frame_from_extract(read_extract(spark, path))
     best = best_of(tuned_scores(frame))
-    metrics = ev.weighted_metrics(ev.confusion(holdout_from(frame, best)))
+    metrics = ev.weighted_metrics(ev.confusion(stored_holdout(frame)))
     params = spark.createDataFrame([(fam, best[fam][1]) for fam in FAMILIES],
                                    "family string, best_params string")
     return params.join(metrics, "family", "inner").select(
