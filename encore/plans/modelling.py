@@ -169,7 +169,7 @@ def svm_fold_accuracies(frame: DataFrame, params: dict, folds: int = FOLDS) -> l
     """
     data = with_features(frame, INPUTS).withColumn("_y", F.col("label").cast("double"))
     voters = fit_pairwise_svms(data, INPUTS, params["C"], params.get("kernel", "linear"), SEED,
-                               fold_col="fold", folds=folds)
+                               groups=[F.col("fold") != f for f in range(folds)])
     accs = []
     for f, voter in enumerate(voters):
         held = data.where(F.col("fold") == f)
@@ -208,11 +208,18 @@ def grid_scores(frame: DataFrame, grid=GRID, folds: int = FOLDS) -> list[tuple]:
             for i, (fam, params) in enumerate(grid)]
 
 
+# Columns that determine a modelling frame exactly; the z-scores follow from them
+# (they are left out because their last bits depend on summation order).
+FINGERPRINT_COLUMNS = ("employee_id", "label", "class_pos", "fold", "split", "total_invoices",
+                       "avg_revenue", "annual_revenue")
+
+
 def frame_fingerprint(frame: DataFrame) -> str:
     """Content hash of the modelling frame (order-independent), one small aggregate."""
-    row = frame.agg(F.sum(F.xxhash64(*[F.col(c) for c in sorted(frame.columns)]).cast("decimal(38,0)")),
+    cols = [c for c in FINGERPRINT_COLUMNS if c in frame.columns]
+    row = frame.agg(F.sum(F.xxhash64(*[F.col(c) for c in cols]).cast("decimal(38,0)")),
                     F.count(F.lit(1))).first()
-    return storage.fingerprint(str(row[0]), str(row[1]), ",".join(sorted(frame.columns)))
+    return storage.fingerprint(str(row[0]), str(row[1]), ",".join(cols))
 
 
 def tuned_scores(frame: DataFrame, grid=GRID) -> list[tuple]:
@@ -335,24 +342,47 @@ def learning_curve(spark: SparkSession, source_dir: str) -> DataFrame:
     totals: dict = {}
     for (c, _), n in sizes.items():
         totals[c] = totals.get(c, 0) + n
-    jobs = [(fam, GRID[best[fam][3]][1], f, frac) for fam in FAMILIES for f in range(FOLDS)
-            for frac in LEARNING_FRACTIONS]
+    cells = [(f, frac) for f in range(FOLDS) for frac in LEARNING_FRACTIONS]
 
-    def run(job):
-        fam, params, f, frac = job
+    def member(f, frac):
         keep = {c: max(1, int(math.floor(frac * (totals[c] - sizes.get((c, f), 0)) + 1e-9)))
                 for c in totals}
         limit = F.create_map(*[x for c, n in keep.items() for x in (F.lit(c), F.lit(n))])
-        train = frame.where((F.col("fold") != f) &
-                            (position_without_fold(F.col("class_pos"), f, FOLDS) < limit[F.col("label")]))
+        rows = sum(min(keep[c], totals[c] - sizes.get((c, f), 0)) for c in keep)
+        return (F.col("fold") != f) & (position_without_fold(F.col("class_pos"), f, FOLDS)
+                                       < limit[F.col("label")]), rows
+
+    def run_svm(params):
+        """All 25 cells of the SVM family as one block problem."""
+        data = with_features(frame, INPUTS).withColumn("_y", F.col("label").cast("double"))
+        voters = fit_pairwise_svms(data, INPUTS, params["C"], params.get("kernel", "linear"), SEED,
+                                   groups=[member(f, frac)[0] for f, frac in cells])
+        out = []
+        for (f, frac), voter in zip(cells, voters):
+            cond, n = member(f, frac)
+            vote = voter.vote(INPUTS).alias("prediction")
+            out.append(("svm", frac, n, _accuracy(data.where(cond).select("label", vote)),
+                        _accuracy(data.where(F.col("fold") == f).select("label", vote))))
+        return out
+
+    def run_one(job):
+        fam, params, cell = job
+        if cell is None:
+            return run_svm(params)
+        f, frac = cell
+        cond, n = member(f, frac)
+        train = frame.where(cond)
         model = _candidate(fam, params).fit(train)
-        train_acc = _accuracy(model.predict(train))
-        val_acc = _accuracy(model.predict(frame.where(F.col("fold") == f)))
-        n = sum(min(keep[c], totals[c] - sizes.get((c, f), 0)) for c in keep)
-        return fam, frac, n, train_acc, val_acc
+        return [(fam, frac, n, _accuracy(model.predict(train)),
+                 _accuracy(model.predict(frame.where(F.col("fold") == f))))]
+
+    jobs = []
+    for fam in FAMILIES:
+        params = GRID[best[fam][3]][1]
+        jobs += [(fam, params, None)] if fam == "svm" else [(fam, params, cell) for cell in cells]
 
     with ThreadPoolExecutor(max_workers=FIT_THREADS) as pool:
-        results = list(pool.map(run, jobs))
+        results = [r for batch in pool.map(run_one, jobs) for r in batch]
     agg: dict[tuple, list] = {}
     for fam, frac, n, ta, va in results:
         agg.setdefault((fam, frac), []).append((n, ta, va))
