@@ -67,10 +67,10 @@ def revenue_by_employee(employee: DataFrame, shopper: DataFrame, invoices: DataF
                .join(shopper.select("customer_id", "support_rep_id"), "customer_id", "inner")
                .groupBy("support_rep_id")
                .agg(F.sum("n_invoices").alias("_n"), F.sum("revenue").alias("_rev")))
-    sexes = assign_sex(employee, sex_list)
+    # each employee gets a sex first; then the revenue of the shoppers they serve
+    with_sex = employee.join(assign_sex(employee, sex_list), "employee_id", "left")
     as_of_col = as_date_literal(as_of)
-    joined = (employee.join(per_rep, employee.employee_id == per_rep.support_rep_id, "left")
-              .join(sexes, "employee_id", "left"))
+    joined = with_sex.join(per_rep, with_sex.employee_id == per_rep.support_rep_id, "left")
     total = F.col("_rev").cast("decimal(20,2)")
     count = F.coalesce(F.col("_n"), F.lit(0)).cast("bigint")
     return joined.select(

@@ -277,11 +277,16 @@ def sales_fact(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def load_sales_fact(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build the fact and write it partitioned by invoice year."""
+    """Build the fact, write it partitioned by invoice year, and write beside it
+    how many lines each unmatched join dropped."""
+    from .quality import dropped_lines
+
+    src = SourceTables(spark, source_dir)
     root = storage.warehouse_root(spark, source_dir)
-    fact = sales_fact(spark, source_dir).withColumn("invoice_year", F.year("invoice_date"))
+    fact = build_tables(src).fact_sales.withColumn("invoice_year", F.year("invoice_date"))
     path = posixpath.join(root, "current", "fact_sales")
     storage.write_table(fact, path, partition_by=["invoice_year"])
+    storage.write_table(dropped_lines(src), posixpath.join(root, "current", "fact_sales_dropped_lines"))
     return spark.read.parquet(path).drop("invoice_year")
 
 
@@ -307,12 +312,13 @@ def build_warehouse(spark: SparkSession, source_dir: str, root: str | None = Non
     2. repair invoice totals in staging;
     3. write calendar, five dimensions and the fact (partitioned by year)
        into the build's own folder;
-    4. run the column, key and reference checks and write their report;
+    4. write how many lines each unmatched join dropped, run the column, key
+       and reference checks and write their report;
     5. append the build to the publication log only if no check fails, so a
        failed build never replaces the warehouse readers see.
     Returns ``(table_name, row_count, published)`` per warehouse table.
     """
-    from .quality import column_constraints, foreign_keys, primary_keys
+    from .quality import column_constraints, dropped_lines, foreign_keys, primary_keys
 
     root = root or storage.warehouse_root(spark, source_dir)
     staging_dir = posixpath.join(root, "staging")
@@ -332,6 +338,7 @@ def build_warehouse(spark: SparkSession, source_dir: str, root: str | None = Non
         else:
             written[name] = storage.write_table(df, path)
     stored = Warehouse(keyed_lines=wh.keyed_lines, **written)
+    storage.write_table(dropped_lines(staged_parquet), posixpath.join(build, "_dropped_lines"))
     checks = {
         "column_constraints": column_constraints(stored).select(
             F.lit("column_constraints").alias("check"), "table_name", "column_name",
