@@ -161,15 +161,52 @@ def invoice_keys(invoices: DataFrame, customers: DataFrame, employees: DataFrame
     dated = join_checked(with_date, days, with_date._day_key == days._cal_key, "left",
                          known_rows=calendar_rows)
     return (dated.join(cust, "customer_id", "left")
-            .select("invoice_id", "customer_id", "invoice_date", *BILLING_FIELDS, "total",
-                    F.col("_cal_key").alias("date_key"), "customer_key", "employee_key"))
+            .select(*invoices.columns, F.col("_cal_key").alias("date_key"), "customer_key",
+                    "employee_key"))
 
 
-def keyed_lines(lines: DataFrame, inv_keys: DataFrame) -> DataFrame:
-    """Distinct lines that match an invoice, numbered 1..n by line id, with
-    the invoice's billing fields and keys."""
-    joined = cut_lineage(lines.join(inv_keys, "invoice_id", "inner"))
-    return dense_keys(joined, "invoice_line_id", "invoice_line_key")
+def lines_with_invoice_keys(lines: DataFrame, inv_keys: DataFrame) -> DataFrame:
+    """Every distinct line with its invoice's fields and keys (NULL when the
+    invoice is missing, flagged by ``_has_invoice``), checkpointed: the one
+    line-grain join of the load."""
+    flagged = inv_keys.withColumn("_has_invoice", F.lit(True))
+    return cut_lineage(lines.join(flagged, "invoice_id", "left"))
+
+
+def keyed_lines(lines_keys: DataFrame) -> DataFrame:
+    """Lines that match an invoice, numbered 1..n by line id."""
+    matched = lines_keys.where(F.col("_has_invoice").isNotNull()).drop("_has_invoice")
+    return dense_keys(matched, "invoice_line_id", "invoice_line_key")
+
+
+# Reasons a line misses the fact, in the order they are tested.
+DROP_REASONS = ("no_invoice", "date_outside_calendar", "no_customer", "no_employee",
+                "no_product", "kept")
+
+
+def drop_reasons(lines_keys: DataFrame, products: DataFrame) -> DataFrame:
+    """(reason, lines): the first failing join of each distinct line, or 'kept'.
+
+    Counted on the line table that already carries invoice-level keys, with
+    the product lookup checked for size before it is broadcast; all six
+    reasons are reported, zero when none applies.
+    """
+    spark = lines_keys.sparkSession
+    tracks = products.select("track_id", F.lit(True).alias("_prod"))
+    joined = join_checked(lines_keys.select("track_id", "_has_invoice", "date_key", "customer_key",
+                                            "employee_key"), tracks, "track_id", "left")
+    reason = (F.when(F.col("_has_invoice").isNull(), "no_invoice")
+              .when(F.col("date_key").isNull(), "date_outside_calendar")
+              .when(F.col("customer_key").isNull(), "no_customer")
+              .when(F.col("employee_key").isNull(), "no_employee")
+              .when(F.col("_prod").isNull(), "no_product")
+              .otherwise("kept"))
+    counts = joined.groupBy(reason.alias("reason")).agg(F.count(F.lit(1)).alias("_n"))
+    all_reasons = spark.createDataFrame([(r, i) for i, r in enumerate(DROP_REASONS)],
+                                        "reason string, _order int")
+    return (F.broadcast(all_reasons).join(counts, "reason", "left")
+            .select("reason", F.coalesce("_n", F.lit(0)).cast("bigint").alias("lines"), "_order")
+            .orderBy("_order").drop("_order"))
 
 
 def dim_sales_info_of(keyed: DataFrame) -> DataFrame:
@@ -210,6 +247,7 @@ class Warehouse:
     dim_product_music: DataFrame
     fact_sales: DataFrame
     keyed_lines: DataFrame
+    dropped_lines: DataFrame
 
     def tables(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in WAREHOUSE_TABLES}
@@ -217,12 +255,13 @@ class Warehouse:
 
 def build_tables(src: SourceTables, invoices: DataFrame | None = None,
                  checkpoint_lines: bool = True) -> Warehouse:
-    """Build all six warehouse tables from the sources.
+    """Build all six warehouse tables from the sources, and the drop counts.
 
     ``invoices`` are the (repaired) invoices to load; by default they are
-    repaired here.  The keyed line table is checkpointed to the shared
-    checkpoint folder so that the sales-info dimension and the fact reuse it
-    without recomputing the line-grain join.
+    repaired here.  Lines meet their invoice's keys once (checkpointed); the
+    numbered line table is checkpointed too, so that the sales-info
+    dimension, the fact and the drop counts reuse them without recomputing
+    the line-grain join.
     """
     spark = src.spark
     lines = src.lines()
@@ -233,11 +272,12 @@ def build_tables(src: SourceTables, invoices: DataFrame | None = None,
     products = dim_product(src["track"], src["album"], src["artist"], src["media_type"], src["genre"])
     calendar = dim_date(spark)
     inv_keys = invoice_keys(invoices, customers, employees, calendar_size(), calendar)
-    keyed = keyed_lines(lines, inv_keys)
+    lines_keys = lines_with_invoice_keys(lines, inv_keys)
+    keyed = keyed_lines(lines_keys)
     if checkpoint_lines:
         keyed = cut_lineage(keyed)
     return Warehouse(employees, customers, dim_sales_info_of(keyed), calendar, products,
-                     fact_sales_of(keyed, products), keyed)
+                     fact_sales_of(keyed, products), keyed, drop_reasons(lines_keys, products))
 
 
 def load_employee_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -266,7 +306,7 @@ def load_sales_info_dimension(spark: SparkSession, source_dir: str) -> DataFrame
     """Build and write the line-grain sales-info dimension."""
     src = SourceTables(spark, source_dir)
     root = storage.warehouse_root(spark, source_dir)
-    joined = cut_lineage(src.lines().join(src.invoices(*BILLING_FIELDS), "invoice_id", "inner"))
+    joined = cut_lineage(src.lines("invoice_id").join(src.invoices(*BILLING_FIELDS), "invoice_id", "inner"))
     keyed = dense_keys(joined, "invoice_line_id", "invoice_line_key")
     return storage.write_table(dim_sales_info_of(keyed), posixpath.join(root, "current", "dim_sales_info"))
 
@@ -279,14 +319,13 @@ def sales_fact(spark: SparkSession, source_dir: str) -> DataFrame:
 def load_sales_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the fact, write it partitioned by invoice year, and write beside it
     how many lines each unmatched join dropped."""
-    from .quality import dropped_lines
-
     src = SourceTables(spark, source_dir)
     root = storage.warehouse_root(spark, source_dir)
-    fact = build_tables(src).fact_sales.withColumn("invoice_year", F.year("invoice_date"))
+    wh = build_tables(src)
+    fact = wh.fact_sales.withColumn("invoice_year", F.year("invoice_date"))
     path = posixpath.join(root, "current", "fact_sales")
     storage.write_table(fact, path, partition_by=["invoice_year"])
-    storage.write_table(dropped_lines(src), posixpath.join(root, "current", "fact_sales_dropped_lines"))
+    storage.write_table(wh.dropped_lines, posixpath.join(root, "current", "fact_sales_dropped_lines"))
     return spark.read.parquet(path).drop("invoice_year")
 
 
@@ -318,7 +357,7 @@ def build_warehouse(spark: SparkSession, source_dir: str, root: str | None = Non
        failed build never replaces the warehouse readers see.
     Returns ``(table_name, row_count, published)`` per warehouse table.
     """
-    from .quality import column_constraints, dropped_lines, foreign_keys, primary_keys
+    from .quality import column_constraints, foreign_keys, primary_keys
 
     root = root or storage.warehouse_root(spark, source_dir)
     staging_dir = posixpath.join(root, "staging")
@@ -337,8 +376,8 @@ def build_warehouse(spark: SparkSession, source_dir: str, root: str | None = Non
             written[name] = spark.read.parquet(path).drop("invoice_year")
         else:
             written[name] = storage.write_table(df, path)
-    stored = Warehouse(keyed_lines=wh.keyed_lines, **written)
-    storage.write_table(dropped_lines(staged_parquet), posixpath.join(build, "_dropped_lines"))
+    stored = Warehouse(keyed_lines=wh.keyed_lines, dropped_lines=wh.dropped_lines, **written)
+    storage.write_table(wh.dropped_lines, posixpath.join(build, "_dropped_lines"))
     checks = {
         "column_constraints": column_constraints(stored).select(
             F.lit("column_constraints").alias("check"), "table_name", "column_name",
