@@ -85,3 +85,13 @@ def test_month_and_quarter_ends_in_leap_year(spark):
     rows = dim_date_extended(spark, dt.date(2024, 2, 10), dt.date(2024, 2, 10)).collect()
     assert rows[0]["last_day_of_month"] == dt.date(2024, 2, 29)
     assert rows[0]["last_day_of_quarter"] == dt.date(2024, 3, 31)
+
+
+def test_weekday_counters_equal_running_counts(spark):
+    from encore.plans.calendar import weekday_counters_by_window
+    cal = dim_date_extended(spark)
+    rows = weekday_counters_by_window(cal).collect()
+    for r in rows:
+        assert r["rn_month"] == r["day_of_week_in_month"]
+        assert r["rn_quarter"] == r["day_of_week_in_quarter"]
+        assert r["rn_year"] == r["day_of_week_in_year"]
