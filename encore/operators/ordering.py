@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import bisect
 import math
-from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -150,10 +149,3 @@ def dense_keys(df: DataFrame, order_col: str, name: str, ranges: int | None = No
     return (ranged.withColumn(name, offset + F.row_number().over(w).cast("bigint"))
             .drop("_r"))
 
-
-def to_float(value) -> float | None:
-    if value is None:
-        return None
-    if isinstance(value, Decimal):
-        return float(value)
-    return float(value)

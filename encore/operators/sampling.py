@@ -10,8 +10,6 @@ class.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -78,6 +76,3 @@ def stratified_split(df: DataFrame, id_col: str, label_col: str, holdout: float
              .when(F.col("_pos") < train_n + test_n, "test").otherwise("validation"))
     return pos.withColumn("split", split).drop("_pos", "_class_size")
 
-
-def held_out_count(m: int, holdout: float = 0.2) -> int:
-    return math.ceil(m * holdout - 1e-9)
