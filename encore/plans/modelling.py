@@ -234,11 +234,11 @@ def tuned_scores(frame: DataFrame, grid=GRID) -> list[tuple]:
     key = frame_fingerprint(frame) + ("" if grid is GRID else storage.fingerprint(repr(grid)))
     path = work_location(spark, "modelling", key, "grid_scores")
     if storage.table_exists(spark, path):
-        rows = spark.read.parquet(path).collect()
+        rows = storage.read_latest(spark, path).collect()
         return sorted(((r["family"], r["params"], r["mean_accuracy"], r["order"]) for r in rows),
                       key=lambda t: t[3])
     scores = grid_scores(frame, grid)
-    storage.write_table(spark.createDataFrame(
+    storage.write_version(spark.createDataFrame(
         scores, "family string, params string, mean_accuracy double, order int"), path)
     return scores
 
@@ -280,8 +280,8 @@ def stored_holdout(frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     path = work_location(spark, "modelling", frame_fingerprint(frame), "holdout")
     if not storage.table_exists(spark, path):
-        storage.write_table(holdout_from(frame, best_of(tuned_scores(frame))), path)
-    return spark.read.parquet(path)
+        storage.write_version(holdout_from(frame, best_of(tuned_scores(frame))), path)
+    return storage.read_latest(spark, path)
 
 
 def holdout_predictions(spark: SparkSession, source_dir: str) -> DataFrame:

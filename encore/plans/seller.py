@@ -124,9 +124,11 @@ def read_extract(spark: SparkSession, path: str) -> DataFrame:
 
 
 def extract_csv_location(spark: SparkSession, source_dir: str) -> str:
+    """A fresh folder for one hand-over of the extract."""
     import posixpath
-    from ..sources.storage import warehouse_root
-    return posixpath.join(warehouse_root(spark, source_dir), "exports", "employee_extract_csv")
+    from ..sources.storage import new_version_id, warehouse_root
+    return posixpath.join(warehouse_root(spark, source_dir), "exports", "employee_extract_csv",
+                          new_version_id())
 
 
 def export_employee_extract_csv(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -46,8 +46,8 @@ def stage_tables(spark: SparkSession, source_dir: str, staging_dir: str,
     earlier copies; return ``(table_name, row_count)`` of the staged tables."""
     rows = []
     for name in tables:
-        staged = storage.write_table(read_table(spark, source_dir, name),
-                                     posixpath.join(staging_dir, name))
+        staged = storage.write_version(read_table(spark, source_dir, name),
+                                       posixpath.join(staging_dir, name))
         rows.append((name, staged.count()))
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
@@ -84,7 +84,7 @@ def repair_invoice_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     src = SourceTables(spark, source_dir)
     root = storage.warehouse_root(spark, source_dir)
     repaired = repair_totals(src.invoices(), src.lines())
-    return storage.write_table(repaired, posixpath.join(root, "staging", "invoice_repaired"))
+    return storage.write_version(repaired, posixpath.join(root, "staging", "invoice_repaired"))
 
 
 # ---------------------------------------------------------------- dimensions
@@ -284,14 +284,14 @@ def load_employee_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build and write the employee dimension."""
     root = storage.warehouse_root(spark, source_dir)
     dim = dim_employee(SourceTables(spark, source_dir)["employee"])
-    return storage.write_table(dim, posixpath.join(root, "current", "dim_employee"))
+    return storage.write_version(dim, posixpath.join(root, "current", "dim_employee"))
 
 
 def load_customer_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build and write the customer dimension."""
     root = storage.warehouse_root(spark, source_dir)
     dim = dim_customer(SourceTables(spark, source_dir)["shopper"])
-    return storage.write_table(dim, posixpath.join(root, "current", "dim_customer"))
+    return storage.write_version(dim, posixpath.join(root, "current", "dim_customer"))
 
 
 def load_product_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -299,7 +299,7 @@ def load_product_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
     src = SourceTables(spark, source_dir)
     root = storage.warehouse_root(spark, source_dir)
     dim = dim_product(src["track"], src["album"], src["artist"], src["media_type"], src["genre"])
-    return storage.write_table(dim, posixpath.join(root, "current", "dim_product_music"))
+    return storage.write_version(dim, posixpath.join(root, "current", "dim_product_music"))
 
 
 def load_sales_info_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -308,7 +308,7 @@ def load_sales_info_dimension(spark: SparkSession, source_dir: str) -> DataFrame
     root = storage.warehouse_root(spark, source_dir)
     joined = cut_lineage(src.lines("invoice_id").join(src.invoices(*BILLING_FIELDS), "invoice_id", "inner"))
     keyed = dense_keys(joined, "invoice_line_id", "invoice_line_key")
-    return storage.write_table(dim_sales_info_of(keyed), posixpath.join(root, "current", "dim_sales_info"))
+    return storage.write_version(dim_sales_info_of(keyed), posixpath.join(root, "current", "dim_sales_info"))
 
 
 def sales_fact(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -323,19 +323,20 @@ def load_sales_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     root = storage.warehouse_root(spark, source_dir)
     wh = build_tables(src)
     fact = wh.fact_sales.withColumn("invoice_year", F.year("invoice_date"))
-    path = posixpath.join(root, "current", "fact_sales")
-    storage.write_table(fact, path, partition_by=["invoice_year"])
-    storage.write_table(wh.dropped_lines, posixpath.join(root, "current", "fact_sales_dropped_lines"))
-    return spark.read.parquet(path).drop("invoice_year")
+    written = storage.write_version(fact, posixpath.join(root, "current", "fact_sales"),
+                                    partition_by=["invoice_year"])
+    storage.write_version(wh.dropped_lines, posixpath.join(root, "current", "fact_sales_dropped_lines"))
+    return written.drop("invoice_year")
 
 
 # ---------------------------------------------------------------- whole job
 
 def build_id(spark: SparkSession, source_dir: str) -> str:
-    """Identity of a build: the source folder and the exact files it holds.
+    """Identity of the sources a build reads: the folder and the exact files it holds.
 
-    A restart over unchanged sources reuses the same build folder, so every
-    table is simply rewritten in place; changed sources get a new folder.
+    Each run writes a new build folder named by this identity and a fresh
+    version id, so the folder tells which sources a build came from and a
+    stopped run's partial folder is never reused or published.
     """
     files = []
     for name in STAGED_TABLES:
@@ -346,7 +347,7 @@ def build_id(spark: SparkSession, source_dir: str) -> str:
 def build_warehouse(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Stage, repair, build, check and (when clean) publish the warehouse.
 
-    Steps, each rewritten whole on a rerun:
+    Steps (a rerun writes new versions; nothing is overwritten):
     1. stage the eleven source tables;
     2. repair invoice totals in staging;
     3. write calendar, five dimensions and the fact (partitioned by year)
@@ -363,21 +364,21 @@ def build_warehouse(spark: SparkSession, source_dir: str, root: str | None = Non
     staging_dir = posixpath.join(root, "staging")
     stage_tables(spark, source_dir, staging_dir)
     staged_parquet = _StagedTables(spark, staging_dir)
-    repaired = storage.write_table(repair_totals(staged_parquet.invoices(), staged_parquet.lines()),
-                                   posixpath.join(staging_dir, "invoice_repaired"))
-    build = posixpath.join(root, "builds", build_id(spark, source_dir))
+    repaired = storage.write_version(repair_totals(staged_parquet.invoices(), staged_parquet.lines()),
+                                     posixpath.join(staging_dir, "invoice_repaired"))
+    build = posixpath.join(root, "builds", f"{build_id(spark, source_dir)}-{storage.new_version_id()}")
     wh = build_tables(staged_parquet, invoices=repaired)
     written = {}
     for name, df in wh.tables().items():
         path = posixpath.join(build, name)
         if name == "fact_sales":
-            storage.write_table(df.withColumn("invoice_year", F.year("invoice_date")), path,
-                                partition_by=["invoice_year"])
+            storage.write_new(df.withColumn("invoice_year", F.year("invoice_date")), path,
+                              partition_by=["invoice_year"])
             written[name] = spark.read.parquet(path).drop("invoice_year")
         else:
-            written[name] = storage.write_table(df, path)
+            written[name] = storage.write_new(df, path)
     stored = Warehouse(keyed_lines=wh.keyed_lines, dropped_lines=wh.dropped_lines, **written)
-    storage.write_table(wh.dropped_lines, posixpath.join(build, "_dropped_lines"))
+    storage.write_new(wh.dropped_lines, posixpath.join(build, "_dropped_lines"))
     checks = {
         "column_constraints": column_constraints(stored).select(
             F.lit("column_constraints").alias("check"), "table_name", "column_name",
@@ -390,7 +391,7 @@ def build_warehouse(spark: SparkSession, source_dir: str, root: str | None = Non
     }
     report_df = checks["column_constraints"].unionByName(checks["primary_keys"]) \
         .unionByName(checks["foreign_keys"])
-    report = storage.write_table(report_df, posixpath.join(build, "_checks_report"))
+    report = storage.write_new(report_df, posixpath.join(build, "_checks_report"))
     failures = report.where(F.col("violations") > 0).count()
     published = failures == 0
     if published:
@@ -400,12 +401,12 @@ def build_warehouse(spark: SparkSession, source_dir: str, root: str | None = Non
 
 
 class _StagedTables(SourceTables):
-    """Source accessor over the staging folder (``<staging>/<name>`` Parquet folders)."""
+    """Source accessor over the staging folder (newest version of each staged table)."""
 
     def __getitem__(self, name: str) -> DataFrame:
         from ..sources.schemas import SOURCE_SCHEMAS
-        return self.spark.read.schema(SOURCE_SCHEMAS[name]).parquet(
-            posixpath.join(self.source_dir, name))
+        return storage.read_latest(self.spark, posixpath.join(self.source_dir, name),
+                                   SOURCE_SCHEMAS[name])
 
 
 def build_sales_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -28,8 +28,8 @@ _COMMON = {
 
 
 def export_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as CSV files under ``path``, replacing earlier files."""
-    df.write.mode("overwrite").options(**_COMMON, quoteAll="false").csv(path)
+    """Write ``df`` as CSV files in the folder ``path``, which must not exist yet."""
+    df.write.mode("errorifexists").options(**_COMMON, quoteAll="false").csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:

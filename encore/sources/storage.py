@@ -1,11 +1,14 @@
-"""Table storage: staging and warehouse folders, writes and publication.
-
-Every table is written with ``mode("overwrite")`` through Spark's commit
-protocol, so a table either holds the complete result of one write or is
-rewritten by the next run: a restart never leaves a partial or doubled
-table.  A warehouse build is written to its own folder and becomes visible
-to readers only when a row naming it is appended to the ``published`` log;
-readers always take the latest entry.
+"""Table storage: staging and warehouse folders, versioned writes and publication.
+
+Nothing is ever overwritten or deleted.  Each write of a table goes to a new
+version folder (``<table>/v=<time>-<id>``) through Spark's commit protocol
+and only then is a row naming it appended to the table's ``_versions`` log;
+readers take the newest logged version.  A write stopped half-way leaves an
+unlogged folder that no reader sees, and a rerun logs a complete new
+version, so a restart never shows a partial or doubled table.  A warehouse
+build is written to its own folder the same way and becomes visible only
+when it is appended to the ``published`` log.  Old versions can be pruned
+by whoever operates the storage; the library only adds.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ from __future__ import annotations
 import hashlib
 import posixpath
 import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,21 +40,54 @@ def warehouse_root(spark: SparkSession, source_dir: str) -> str:
     return work_location(spark, "warehouse", fingerprint(source_dir))
 
 
-def write_table(df: DataFrame, path: str, partition_by=None) -> DataFrame:
-    """Write ``df`` as Parquet at ``path``, replacing any earlier copy, and read it back."""
-    writer = df.write.mode("overwrite")
+def new_version_id() -> str:
+    """A fresh, time-ordered folder name."""
+    return f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:12]}"
+
+
+def write_new(df: DataFrame, path: str, partition_by=None) -> DataFrame:
+    """Write ``df`` as Parquet at a path that must not exist yet, and read it back."""
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
+def _log(table_dir: str) -> str:
+    return posixpath.join(table_dir, "_versions")
+
+
+def write_version(df: DataFrame, table_dir: str, partition_by=None) -> DataFrame:
+    """Write ``df`` as a new version of the table at ``table_dir`` and log it."""
+    spark = df.sparkSession
+    path = posixpath.join(table_dir, f"v={new_version_id()}")
+    written = write_new(df, path, partition_by)
+    entry = spark.createDataFrame([(path, int(time.time() * 1000))], "path string, written_ms bigint")
+    entry.coalesce(1).write.mode("append").parquet(_log(table_dir))
+    return written
+
+
+def latest_version(spark: SparkSession, table_dir: str) -> str | None:
+    """Path of the newest logged version, or None before the first write."""
     try:
-        spark.read.parquet(path).schema
-        return True
+        log = spark.read.parquet(_log(table_dir))
+        row = log.orderBy(F.col("written_ms").desc(), F.col("path").desc()).limit(1).first()
     except Exception:
-        return False
+        return None
+    return row["path"] if row else None
+
+
+def read_latest(spark: SparkSession, table_dir: str, schema=None) -> DataFrame:
+    path = latest_version(spark, table_dir)
+    if path is None:
+        raise FileNotFoundError(f"no version of {table_dir} has been written")
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(path)
+
+
+def table_exists(spark: SparkSession, table_dir: str) -> bool:
+    return latest_version(spark, table_dir) is not None
 
 
 def publish(spark: SparkSession, root: str, build_path: str) -> None:
@@ -63,8 +100,9 @@ def publish(spark: SparkSession, root: str, build_path: str) -> None:
 
 def published_build(spark: SparkSession, root: str) -> str | None:
     """The build folder readers should use, or None before the first publication."""
-    log = posixpath.join(root, "published")
-    if not table_exists(spark, log):
+    try:
+        log = spark.read.parquet(posixpath.join(root, "published"))
+        row = log.orderBy(F.col("published_ms").desc()).limit(1).first()
+    except Exception:
         return None
-    row = (spark.read.parquet(log).orderBy(F.col("published_ms").desc()).limit(1).first())
     return row["build_path"] if row else None

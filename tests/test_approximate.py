@@ -68,12 +68,15 @@ def test_approximate_labels_agree_outside_the_edge_bands(spark, medium_dir):
 
 def test_staging_copies_every_row(spark, small_dir, scratch):
     from encore.plans.warehouse import stage_tables
+    from encore.sources.storage import latest_version, read_latest
     out = dict(stage_tables(spark, small_dir, scratch).collect())
     src = SourceTables(spark, small_dir)
     assert len(out) == 11
     for name, n in out.items():
         assert n == src[name].count()
-        staged = spark.read.parquet(f"{scratch}/{name}")
+        staged = read_latest(spark, f"{scratch}/{name}")
         assert staged.exceptAll(src[name]).count() == 0 and src[name].exceptAll(staged).count() == 0
+    first = latest_version(spark, f"{scratch}/employee")
     again = dict(stage_tables(spark, small_dir, scratch).collect())
     assert again == out
+    assert latest_version(spark, f"{scratch}/employee") != first      # a new version, nothing replaced
