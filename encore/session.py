@@ -21,6 +21,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # lineage checkpoints are removed by Spark once the job that made them no
+    # longer references them
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
