@@ -63,16 +63,23 @@ def position_without_fold(pos, fold: int, k: int = 5):
     return pos - F.floor((pos - F.lit(fold) + F.lit(k - 1)) / F.lit(k))
 
 
+def split_by_position(pos, class_size, holdout: float = 0.2):
+    """'train', 'test' or 'validation' for a row at ``pos`` of a class of ``class_size`` rows.
+
+    ceil(holdout * m) rows are held out, ceil(half) of them 'test' and the
+    rest 'validation'; the first m - held positions are 'train'.
+    """
+    held = F.ceil(class_size * F.lit(holdout) - F.lit(1e-9))
+    train_n = class_size - held
+    test_n = F.ceil(held / 2)
+    return (F.when(pos < train_n, "train")
+            .when(pos < train_n + test_n, "test").otherwise("validation"))
+
+
 def stratified_split(df: DataFrame, id_col: str, label_col: str, holdout: float = 0.2,
                      seed: int = 42) -> DataFrame:
-    """Add ``split``: per class of m rows, ceil(holdout * m) rows are held out,
-    ceil(half) of them 'test' and the rest 'validation'; the others 'train'."""
+    """Add ``split`` (see :func:`split_by_position`) in seeded order inside each class."""
     pos = class_positions(df, id_col, label_col, seed)
-    m = F.col("_class_size")
-    held = F.ceil(m * F.lit(holdout) - F.lit(1e-9))
-    train_n = m - held
-    test_n = F.ceil(held / 2)
-    split = (F.when(F.col("_pos") < train_n, "train")
-             .when(F.col("_pos") < train_n + test_n, "test").otherwise("validation"))
+    split = split_by_position(F.col("_pos"), F.col("_class_size"), holdout)
     return pos.withColumn("split", split).drop("_pos", "_class_size")
 

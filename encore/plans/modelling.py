@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from ..operators import evaluation as ev
 from ..operators.models import Candidate, fit_pairwise_svms, with_features
 from ..operators.neighbors import knn_vote
-from ..operators.sampling import position_without_fold, stratified_folds as assign_folds, \
-    stratified_split as assign_split
+from ..operators.sampling import position_without_fold, split_by_position, \
+    stratified_folds as assign_folds
 from ..sources import storage
 from ..session import cut_lineage, work_location
 from .seller import (MODEL_INPUTS, cohort_of, export_extract, extract_csv_location, labelled_cohort,
@@ -57,9 +57,13 @@ def frame_from_extract(extract: DataFrame) -> DataFrame:
 
 def with_folds_and_split(standardized: DataFrame) -> DataFrame:
     cohort = cut_lineage(standardized.withColumn("label", F.col("performance_label_encoded")))
-    folded = cut_lineage(assign_folds(cohort, "employee_id", "label", FOLDS, SEED, keep_position=True))
-    split = assign_split(folded, "employee_id", "label", 0.2, SEED)
-    return cut_lineage(split)
+    folded = assign_folds(cohort, "employee_id", "label", FOLDS, SEED, keep_position=True)
+    # folds and split share one seeded order, so the split follows from the
+    # class position without a second ranking pass
+    sizes = {r[0]: r[1] for r in cohort.groupBy("label").count().collect()}
+    size = F.create_map(*[x for k, n in sizes.items() if k is not None for x in (F.lit(k), F.lit(n))])
+    return cut_lineage(folded.withColumn("split", split_by_position(F.col("class_pos"),
+                                                                    size[F.col("label")], 0.2)))
 
 
 def modelling_frame(spark: SparkSession, source_dir: str) -> DataFrame:
