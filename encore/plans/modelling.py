@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from ..operators import evaluation as ev
 from ..operators.models import Candidate, fit_pairwise_svms, with_features
-from ..operators.neighbors import knn_vote
+from ..operators.neighbors import knn_votes
 from ..operators.sampling import position_without_fold, split_by_position, \
     stratified_folds as assign_folds
 from ..sources import storage
@@ -152,13 +152,10 @@ def knn_classify(spark: SparkSession, source_dir: str) -> DataFrame:
         "employee_id", F.col("label").cast("double").alias("_train_label"), *INPUTS)
     queries = frame.select("employee_id", *INPUTS)
     info = frame.select("employee_id", "split", F.col("label").cast("int").alias("label"))
-    frames = []
-    for k in (3, 5, 7):
-        votes = knn_vote(train, queries, k, "employee_id", "_train_label", list(INPUTS))
-        frames.append(info.join(votes, "employee_id", "inner").select(
-            F.lit(k).alias("k"), "employee_id", "split", "label", "prediction", "share_low",
-            "share_average", "share_high"))
-    return frames[0].unionByName(frames[1]).unionByName(frames[2])
+    votes = knn_votes(train, queries, (3, 5, 7), "employee_id", "_train_label", list(INPUTS))
+    return info.join(votes, "employee_id", "inner").select(
+        F.col("k").cast("int"), "employee_id", "split", "label", "prediction", "share_low",
+        "share_average", "share_high")
 
 
 def _accuracy(pred: DataFrame) -> float:

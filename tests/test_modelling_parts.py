@@ -106,3 +106,18 @@ def test_position_without_fold(spark):
         got = [r[0] for r in df.where(df.pos % 5 != f).orderBy("pos")
                .select(position_without_fold(df.pos, f, 5)).collect()]
         assert got == list(range(len(got)))
+
+
+def test_one_search_answers_every_k(spark):
+    from encore.operators.neighbors import knn_votes
+    rnd = random.Random(21)
+    pts = [(i, float(rnd.randint(0, 2)), rnd.gauss(0, 1), rnd.gauss(0, 1)) for i in range(120)]
+    pts += [(500 + i, float(i % 3), 0.0, 0.0) for i in range(12)]
+    tdf = spark.createDataFrame(pts, "employee_id long, y double, a double, b double")
+    qdf = tdf.select("employee_id", "a", "b")
+    multi = {(r["k"], r["employee_id"]): (r["prediction"], r["share_low"])
+             for r in knn_votes(tdf, qdf, (3, 5, 7), "employee_id", "y", ["a", "b"]).collect()}
+    for k in (3, 5, 7):
+        single = knn_vote(tdf, qdf, k, "employee_id", "y", ["a", "b"]).collect()
+        want = {key: v for key, v in multi.items() if key[0] == k}
+        assert {(k, r["employee_id"]): (r["prediction"], r["share_low"]) for r in single} == want
