@@ -178,6 +178,19 @@ def svm_fold_accuracies(frame: DataFrame, params: dict, folds: int = FOLDS) -> l
     return accs
 
 
+def knn_fold_accuracies(train: DataFrame, held: DataFrame, candidates) -> list[tuple]:
+    """Accuracy of every k-NN candidate on one fold from a single neighbour search."""
+    fit = with_features(train, INPUTS).select("employee_id", F.col("label").cast("double").alias("_y"),
+                                             *INPUTS)
+    queries = with_features(held, INPUTS)
+    votes = knn_votes(fit, queries.select("employee_id", *INPUTS), [k for _, k in candidates],
+                      "employee_id", "_y", list(INPUTS))
+    scored = queries.select("employee_id", "label").join(votes, "employee_id", "inner")
+    acc = {r["k"]: r["acc"] for r in scored.groupBy("k").agg(
+        F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("acc")).collect()}
+    return [(i, acc.get(k, 0.0)) for i, k in candidates]
+
+
 def grid_scores(frame: DataFrame, grid=GRID, folds: int = FOLDS) -> list[tuple]:
     """Mean fold accuracy of every candidate: [(family, params_text, mean, order)].
 
@@ -186,17 +199,22 @@ def grid_scores(frame: DataFrame, grid=GRID, folds: int = FOLDS) -> list[tuple]:
     in one job each.
     """
     jobs = []
+    knn = [(i, params["n_neighbors"]) for i, (fam, params) in enumerate(grid) if fam == "knn"]
     for i, (fam, params) in enumerate(grid):
         if fam == "svm":
             jobs.append((i, fam, params, None))
-        else:
+        elif fam != "knn":
             jobs += [(i, fam, params, f) for f in range(folds)]
+    if knn:
+        jobs += [(None, "knn", None, f) for f in range(folds)]
 
     def run(job):
         i, fam, params, f = job
         if f is None:
             return [(i, acc) for acc in svm_fold_accuracies(frame, params, folds)]
         train, held = frame.where(F.col("fold") != f), frame.where(F.col("fold") == f)
+        if fam == "knn":
+            return knn_fold_accuracies(train, held, knn)
         return [(i, _accuracy(_fit_predict(fam, params, train, held)))]
 
     frame = frame.cache()
