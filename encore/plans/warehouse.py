@@ -391,7 +391,7 @@ def build_warehouse(spark: SparkSession, source_dir: str, root: str | None = Non
     }
     report_df = checks["column_constraints"].unionByName(checks["primary_keys"]) \
         .unionByName(checks["foreign_keys"])
-    report = storage.write_new(report_df, posixpath.join(build, "_checks_report"))
+    report = storage.write_new(report_df, posixpath.join(build, "_integrity_report"))
     failures = report.where(F.col("violations") > 0).count()
     published = failures == 0
     if published:
