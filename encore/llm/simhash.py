@@ -5,8 +5,8 @@ text's word shingles.  Fingerprints at most ``max_bits`` apart are found by
 deletion variants: the 64 bits are cut into ``max_bits // 2 + 1`` segments, so
 few that two linked fingerprints differ by at most one bit in one of them.
 Each segment is indexed once for every bit, with that bit deleted; linked
-fingerprints then share a variant, equality joins find them and a bit count
-verifies them.
+fingerprints then share a variant.  Holders of equal variants are brought
+together and a bit count verifies them.
 
 Variants that many fingerprints share would give all pairs of their holders.
 Their holders are linked through meeting points instead: two fingerprints are
@@ -97,26 +97,54 @@ def _linked_by_meeting(fps: DataFrame, max_bits: int) -> DataFrame:
         .where("a <> b").distinct()
 
 
+def _compare_holders(bit: np.ndarray, value: np.ndarray, fp: np.ndarray, max_bits: int,
+                     crowd: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Links between holders of equal variants, and the holders that are too many to compare.
+
+    Variants at either end may have more holders in the neighbouring part, so
+    theirs count as too many.
+    """
+    order = np.lexsort((fp, value, bit))
+    bit, value, fp = bit[order], value[order], fp[order]
+    starts = np.concatenate([[True], (bit[1:] != bit[:-1]) | (value[1:] != value[:-1])])
+    run = np.cumsum(starts) - 1
+    holders = np.bincount(run)
+    many = holders > crowd
+    many[[0, -1]] = True
+    few = ~many[run] & (holders[run] > 1)
+    run, held = run[few], fp[few]
+    left, right = [], []
+    for apart in range(1, int(holders[~many].max(initial=1))):
+        near = (run[apart:] == run[:-apart]) & (np.bitwise_count((held[apart:] ^ held[:-apart]).view(np.uint64)) <= max_bits)
+        left.append(held[:-apart][near])
+        right.append(held[apart:][near])
+    none = np.zeros(0, np.int64)
+    return np.concatenate([none, *left]), np.concatenate([none, *right]), np.unique(fp[many[np.cumsum(starts) - 1]])
+
+
 def close_fingerprints(fps: DataFrame, max_bits: int, crowd: int = 50) -> DataFrame:
     """Links ``(a, b)`` that connect every two distinct ``fp`` at most ``max_bits`` apart.
 
-    Every returned pair is that close.  Pairs are compared one by one only
-    among the holders of a variant that at most ``crowd`` fingerprints share.
+    Every returned pair is that close.  Variants are dealt out in ranges that
+    may cut through the holders of one of them.  Pairs are compared one by one
+    only among the holders of a variant that at most ``crowd`` fingerprints share.
     """
     if not 0 <= max_bits <= 4:
         raise ValueError("max_bits must lie between 0 and 4")
-    variants = fps.select("fp", F.explode(_segment_variants(max_bits)).alias("v")).select("fp", "v.bit", "v.value")
-    key = ["bit", "value"]
-    shared = cut_lineage(variants.groupBy(*key).agg(F.count("*").alias("holders"), F.min("fp").alias("a"),
-                                                    F.max("fp").alias("b")).where("holders > 1"))
-    pairs = shared.where("holders = 2").select("a", "b").distinct()
-    held = cut_lineage(variants.join(shared.where("holders > 2").select(*key, "holders"), key))
-    few = held.where(F.col("holders") <= crowd).drop("holders")
-    compared = few.withColumnRenamed("fp", "a").join(few.withColumnRenamed("fp", "b"), key).where("a < b")
-    verified = pairs.unionByName(compared.select("a", "b")).where(
-        F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)
-    crowded = held.where(F.col("holders") > crowd).select("fp").distinct()
-    return verified.unionByName(_linked_by_meeting(crowded, max_bits)).distinct()
+    parts = int(fps.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    variants = fps.repartition(parts, "fp").select("fp", F.explode(_segment_variants(max_bits)).alias("v"))
+    dealt = variants.select("v.bit", "v.value", "fp").repartitionByRange(parts, "bit", "value", "fp")
+
+    def compare(batches):
+        columns = [[c.to_numpy() for c in batch.columns] for batch in batches if batch.num_rows]
+        if columns:
+            a, b, rest = _compare_holders(*[np.concatenate(c) for c in zip(*columns)], max_bits, crowd)
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+            yield pa.RecordBatch.from_arrays([pa.array(rest), pa.nulls(len(rest), pa.int64())], ["a", "b"])
+
+    found = cut_lineage(dealt.mapInArrow(compare, "a long, b long").distinct())
+    crowded = found.where("b is null").select(F.col("a").alias("fp"))
+    return found.where("b is not null").unionByName(_linked_by_meeting(crowded, max_bits))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
