@@ -132,7 +132,7 @@ def close_fingerprints(fps: DataFrame, max_bits: int, crowd: int = 50) -> DataFr
     if not 0 <= max_bits <= 4:
         raise ValueError("max_bits must lie between 0 and 4")
     parts = int(fps.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    variants = fps.repartition(parts, "fp").select("fp", F.explode(_segment_variants(max_bits)).alias("v"))
+    variants = fps.repartition(parts).select("fp", F.explode(_segment_variants(max_bits)).alias("v"))
     dealt = variants.select("v.bit", "v.value", "fp").repartitionByRange(parts, "bit", "value", "fp")
 
     def compare(batches):
