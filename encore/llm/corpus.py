@@ -37,3 +37,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     a reread instead of a recomputation.
     """
     return write_new(df, work_location(df.sparkSession, "corpus", name, new_version_id()))
+
+
+def stored_by_key(df: DataFrame, key: str, name: str) -> DataFrame:
+    """Like :func:`stored`, in buckets of ``key``: later joins on it leave these rows where they are."""
+    spark, version = df.sparkSession, new_version_id()
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    table = f"{name}_{version.replace('-', '_')}"
+    (df.repartition(buckets, key).write.bucketBy(buckets, key)
+     .option("path", work_location(spark, "corpus", name, version)).saveAsTable(table))
+    rows = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")  # only the name in the catalog; the files stay
+    return rows

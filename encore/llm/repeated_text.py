@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .corpus import corpus_table, stored, whole_text
+from .corpus import corpus_table, stored, stored_by_key, whole_text
 
 LENGTH = 100
 GRAMS = (24, 72, 100)
@@ -221,7 +221,7 @@ def across_borders(compared: DataFrame) -> DataFrame:
 
 
 def pack_texts(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and the compressed UTF-8 text, written once for all rounds."""
+    """``doc_id`` and the compressed UTF-8 text, dealt out by ``doc_id`` once for all rounds."""
     def per_batch(batches):
         for batch in batches:
             yield pa.RecordBatch.from_arrays(
@@ -229,7 +229,7 @@ def pack_texts(docs: DataFrame) -> DataFrame:
                 ["doc_id", "packed"])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.encode(whole_text(), "UTF-8").alias("text"))
-    return stored(texts.mapInArrow(per_batch, "doc_id long, packed binary"), "packed_texts")
+    return stored_by_key(texts.mapInArrow(per_batch, "doc_id long, packed binary"), "doc_id", "packed_texts")
 
 
 def _runs_by_document(rows: DataFrame) -> DataFrame:
