@@ -163,7 +163,7 @@ def train_quality_model(docs: DataFrame, graded: DataFrame, n_grades: int = 3, p
         part = graded.where(F.col("grade") == grade).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_grade)
         picked = part if picked is None else picked.unionByName(part)
     # at most n_grades * per_grade ids
-    texts = docs.join(F.broadcast(picked), "doc_id").select("grade", F.encode(whole_text(), "UTF-8").alias("text"))
+    texts = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("grade", F.encode(whole_text(), "UTF-8").alias("text"))
 
     def featurize(batches):
         for batch in batches:

@@ -198,7 +198,7 @@ def compare_stretches(texts: DataFrame, gram: int) -> DataFrame:
     buckets = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     share = min(1.0, 2000 / max(1, texts.count()))
     sample = all_stretches(texts.sample(share, seed=1), gram).select(*KEYS)
-    sample = sorted(tuple(r) for r in sample.orderBy(F.xxhash64(*KEYS)).limit(100 * buckets).collect())
+    sample = sorted(tuple(r) for r in sample.orderBy(F.xxhash64(*KEYS)).limit(20 * buckets).collect())
     splitters = sorted({sample[len(sample) * i // buckets] for i in range(1, buckets)}) if sample else []
 
     def compare(batches):
