@@ -25,7 +25,7 @@ def _parents(employee: DataFrame, id_col: str, parent_col: str) -> DataFrame:
 
 
 def management_chain(employee: DataFrame, id_col: str = "employee_id",
-                     parent_col: str = "reports_to", max_rounds: int = 64) -> DataFrame:
+                     parent_col: str = "reports_to") -> DataFrame:
     """Top of each employee's reporting chain and the number of steps to it.
 
     Pointer doubling: every row holds an ancestor and the steps to it; each
@@ -44,9 +44,7 @@ def management_chain(employee: DataFrame, id_col: str = "employee_id",
         F.col("parent").isNull().alias("done"))
     state = cut_lineage(state)
     pending = state.where(~F.col("done")).count()
-    rounds = 0
-    while pending and rounds < max_rounds:
-        rounds += 1
+    while pending:
         step = state.select(F.col("id").alias("a_id"), F.col("anc").alias("a_anc"),
                             F.col("steps").alias("a_steps"), F.col("done").alias("a_done"))
         moving = state.where(~F.col("done")).join(step, F.col("anc") == F.col("a_id"), "inner")
@@ -66,26 +64,25 @@ def management_chain(employee: DataFrame, id_col: str = "employee_id",
 
 
 def ancestor_pairs(employee: DataFrame, id_col: str = "employee_id",
-                   parent_col: str = "reports_to", max_rounds: int = 1024) -> DataFrame:
+                   parent_col: str = "reports_to") -> DataFrame:
     """Every (member, leader) pair where ``leader`` is reached from ``member`` by
     following parent links zero or more times, each pair once.
 
-    The frontier extends every open path by one link per round; a path stops
-    at the top or when it reaches a leader it already has (a cycle).  The
+    Each round joins the leaders found so far with the links that span as many
+    steps, so the reach doubles and a chain of any depth d takes about log2(d)
+    rounds.  It ends when a round finds no new pair, also in a cycle.  The
     result holds about n x depth rows, the size of the answer itself.
     """
     parents = _parents(employee, id_col, parent_col)
-    links = parents.where(F.col("parent").isNotNull()).select(
-        F.col("id").alias("l_id"), F.col("parent").alias("l_parent"))
-    pairs = parents.select(F.col("id").alias("member"), F.col("id").alias("leader"))
-    frontier = links.select(F.col("l_id").alias("member"), F.col("l_parent").alias("leader"))
-    rounds = 0
-    while rounds < max_rounds:
-        rounds += 1
-        fresh = cut_lineage(frontier.join(pairs, ["member", "leader"], "left_anti").distinct())
-        if fresh.isEmpty():
-            break
-        pairs = cut_lineage(pairs.unionByName(fresh))
-        frontier = (fresh.join(links, F.col("leader") == F.col("l_id"), "inner")
-                    .select("member", F.col("l_parent").alias("leader")))
-    return pairs
+    pairs = cut_lineage(parents.select(F.col("id").alias("member"), F.col("id").alias("leader")).distinct())
+    jumps = parents.where(F.col("parent").isNotNull()).select("id", F.col("parent").alias("over"))
+    known = pairs.count()
+    while True:
+        further = pairs.join(jumps, F.col("leader") == F.col("id")).select("member", F.col("over").alias("leader"))
+        pairs = cut_lineage(pairs.unionByName(further).distinct())
+        found = pairs.count()
+        if found == known:
+            return pairs
+        known = found
+        onward = jumps.select(F.col("id").alias("over"), F.col("over").alias("next"))
+        jumps = cut_lineage(jumps.join(onward, "over").select("id", F.col("next").alias("over")))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import dates as D
+from ..sources.tables import read_table
 
 # Range of the warehouse calendar, both ends included.
 CALENDAR_START = dt.date(2005, 1, 1)
@@ -120,3 +121,17 @@ def weekday_counters_by_window(calendar: DataFrame, d: str = "date") -> DataFram
         w = Window.partitionBy(F.trunc(c, period), F.dayofweek(c)).orderBy(c)
         out = out.withColumn(f"rn_{period}", F.row_number().over(w))
     return out
+
+
+def calendar_of_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 30-column calendar over all years in which there are invoices."""
+    first, last = read_table(spark, source_dir, "invoice").agg(
+        F.year(F.min("invoice_date")), F.year(F.max("invoice_date"))).first()
+    if first is None:  # no invoices, no days
+        return calendar_of_years(spark, 2000, 2000).limit(0)
+    return calendar_of_years(spark, first, last)
+
+
+def calendar_of_years(spark: SparkSession, first: int, last: int) -> DataFrame:
+    days = dim_date_extended(spark, dt.date(first, 1, 1), dt.date(last, 12, 31))
+    return days.withColumnsRenamed({"date_id": "date_key", "date": "full_date"})

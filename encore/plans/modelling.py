@@ -17,13 +17,16 @@ skill.
 
 from __future__ import annotations
 
+import inspect
 import math
+import sys
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import evaluation as ev
+from ..operators import models, neighbors
 from ..operators.models import Candidate, fit_pairwise_svms, with_features
 from ..operators.neighbors import knn_votes
 from ..operators.sampling import position_without_fold, split_by_position, \
@@ -238,7 +241,12 @@ def frame_fingerprint(frame: DataFrame) -> str:
     cols = [c for c in FINGERPRINT_COLUMNS if c in frame.columns]
     row = frame.agg(F.sum(F.xxhash64(*[F.col(c) for c in cols]).cast("decimal(38,0)")),
                     F.count(F.lit(1))).first()
-    return storage.fingerprint(str(row[0]), str(row[1]), ",".join(cols))
+    return storage.fingerprint(str(row[0]), str(row[1]), ",".join(cols), solver_settings())
+
+
+def solver_settings() -> str:
+    """All code and settings that fits depend on: results stored under others are not reused."""
+    return "".join(inspect.getsource(m) for m in (models, neighbors, sys.modules[__name__]))
 
 
 def tuned_scores(frame: DataFrame, grid=GRID) -> list[tuple]:
@@ -420,13 +428,13 @@ def seller_performance_classification(spark: SparkSession, source_dir: str) -> D
     Exports the extract, reads it back with its fixed schema, derives
     features, cohort, labels and z-scores, tunes each family by five-fold
     cross-validation, refits the best candidates on the training split and
-    scores the test split.
+    scores the test split.  Every run tunes and refits; no stored score is used.
     """
     path = extract_csv_location(spark, source_dir)
     export_extract(spark, source_dir, path)
     frame = frame_from_extract(read_extract(spark, path))
-    best = best_of(tuned_scores(frame))
-    metrics = ev.weighted_metrics(ev.confusion(stored_holdout(frame)))
+    best = best_of(grid_scores(frame, GRID))
+    metrics = ev.weighted_metrics(ev.confusion(cut_lineage(holdout_from(frame, best))))
     params = spark.createDataFrame([(fam, best[fam][1]) for fam in FAMILIES],
                                    "family string, best_params string")
     return params.join(metrics, "family", "inner").select(

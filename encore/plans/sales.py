@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from ..functions.text import fill_missing, normalized_key
 from ..operators.joins import join_checked
+from ..session import cut_lineage
 from ..sources.tables import SourceTables
-from .calendar import CALENDAR_END, CALENDAR_START
+from .calendar import CALENDAR_END, CALENDAR_START, calendar_of_sales
 
 REVENUE = "decimal(20,2)"
 
@@ -33,11 +34,9 @@ def catalogue(src: SourceTables) -> DataFrame:
             .join(src["album"].select("album_id", "artist_id"), "album_id", "inner")
             .join(src["artist"].select("artist_id", F.col("name").alias("artist_name")),
                   "artist_id", "inner")
-            .join(F.broadcast(src["media_type"].select("media_type_id",
-                                                       F.col("name").alias("media_type_name"))),
+            .join(src["media_type"].select("media_type_id", F.col("name").alias("media_type_name")),
                   "media_type_id", "inner")
-            .join(F.broadcast(src["genre"].select("genre_id", F.col("name").alias("genre_name"))),
-                  "genre_id", "inner")
+            .join(src["genre"].select("genre_id", F.col("name").alias("genre_name")), "genre_id", "inner")
             .select("track_id", "track_name", "artist_id", "artist_name", "media_type_name",
                     "genre_name"))
 
@@ -337,3 +336,40 @@ def dashboard_measures(sales: DataFrame) -> DataFrame:
 def dashboard_report_measures(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue, units, lines, invoices and customers per dashboard visual and member."""
     return dashboard_measures(_lines(spark, source_dir))
+
+
+def sales_by_calendar_attributes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Working-day and weekend sales of each month, days without sales included.
+
+    Lines are summed per day and invoice first, so the calendar meets one row
+    per day.
+    """
+    by_invoice = _lines(spark, source_dir).groupBy("day", "invoice_id").agg(
+        F.sum("quantity").alias("units"), F.sum("amount").alias("revenue"))
+    by_day = by_invoice.groupBy(F.col("day").alias("full_date")).agg(
+        F.count(F.lit(1)).alias("invoices"), F.sum("units").alias("units"), F.sum("revenue").alias("revenue"))
+    days = calendar_of_sales(spark, source_dir).select("full_date", "year", "month", "is_weekday", "month_year")
+    none = F.lit(0)
+    revenue = F.coalesce(F.sum("revenue"), none).cast(REVENUE)
+    return days.join(by_day, "full_date", "left").groupBy("year", "month", "is_weekday", "month_year").agg(
+        F.count(F.lit(1)).alias("calendar_days"), F.count("invoices").alias("sales_days"),
+        F.coalesce(F.sum("invoices"), none).cast("bigint").alias("invoices"),
+        F.coalesce(F.sum("units"), none).cast("bigint").alias("units"), revenue.alias("revenue"),
+        (revenue.cast("double") / F.count(F.lit(1))).alias("revenue_per_day"))
+
+
+def artists_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of artists on one invoice, and how much more often than by chance.
+
+    An invoice pairs only its own few artists.  ``lift`` compares the invoices
+    with both to what independent purchases would give.
+    """
+    held = cut_lineage(_lines(spark, source_dir).select("invoice_id", "artist_id").distinct())
+    total = held.select("invoice_id").distinct().count()
+    each = held.groupBy("artist_id").agg(F.count(F.lit(1)).alias("n"))
+    both = (held.withColumnRenamed("artist_id", "artist_a").join(held.withColumnRenamed("artist_id", "artist_b"), "invoice_id")
+            .where("artist_a < artist_b").groupBy("artist_a", "artist_b").agg(F.count(F.lit(1)).alias("invoices_both")))
+    return (both.join(each.select(F.col("artist_id").alias("artist_a"), F.col("n").alias("invoices_a")), "artist_a")
+            .join(each.select(F.col("artist_id").alias("artist_b"), F.col("n").alias("invoices_b")), "artist_b")
+            .select("artist_a", "artist_b", "invoices_both", "invoices_a", "invoices_b",
+                    (F.col("invoices_both").cast("double") * total / F.col("invoices_a") / F.col("invoices_b")).alias("lift")))

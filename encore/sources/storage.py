@@ -18,6 +18,7 @@ import posixpath
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,13 +69,31 @@ def write_version(df: DataFrame, table_dir: str, partition_by=None) -> DataFrame
     return written
 
 
-def latest_version(spark: SparkSession, table_dir: str) -> str | None:
-    """Path of the newest logged version, or None before the first write."""
+def _read_log(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """The rows of a log, or None before its first entry; any other failure is raised."""
     try:
-        log = spark.read.parquet(_log(table_dir))
-        row = log.orderBy(F.col("written_ms").desc(), F.col("path").desc()).limit(1).first()
-    except Exception:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
+
+
+def source_files(spark: SparkSession, paths, schemas) -> DataFrame:
+    """Path, size and modification time of every file behind the tables at ``paths``."""
+    parts = [spark.read.schema(schema).parquet(path).select(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        for path, schema in zip(paths, schemas)]
+    files = parts[0]
+    for part in parts[1:]:
+        files = files.unionByName(part)
+    return files
+
+
+def latest_version(spark: SparkSession, table_dir: str) -> str | None:
+    """Path of the newest logged version, or None before the first write."""
+    log = _read_log(spark, _log(table_dir), "path string, written_ms bigint")
+    row = log.orderBy(F.col("written_ms").desc(), F.col("path").desc()).limit(1).first() if log else None
     return row["path"] if row else None
 
 
@@ -100,9 +119,6 @@ def publish(spark: SparkSession, root: str, build_path: str) -> None:
 
 def published_build(spark: SparkSession, root: str) -> str | None:
     """The build folder readers should use, or None before the first publication."""
-    try:
-        log = spark.read.parquet(posixpath.join(root, "published"))
-        row = log.orderBy(F.col("published_ms").desc()).limit(1).first()
-    except Exception:
-        return None
+    log = _read_log(spark, posixpath.join(root, "published"), "build_path string, published_ms bigint")
+    row = log.orderBy(F.col("published_ms").desc()).limit(1).first() if log else None
     return row["build_path"] if row else None

@@ -21,6 +21,11 @@ def table_path(source_dir: str, name: str) -> str:
     return posixpath.join(source_dir, f"{name}.parquet")
 
 
+def stream_path(source_dir: str, name: str) -> str:
+    """A pattern that a file stream reads the table by, be it a single file or a folder of them."""
+    return posixpath.join(source_dir, f"{name}[.]parquet")
+
+
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read one source table with its declared schema."""
     return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(table_path(source_dir, name))

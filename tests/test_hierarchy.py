@@ -54,3 +54,9 @@ def test_ancestor_pairs_match_walk(spark):
     for r in ancestor_pairs(df).collect():
         got.setdefault(r["member"], set()).add(r["leader"])
     assert got == {n: reach(parents, n) for n in parents}
+
+
+def test_long_chains_are_followed_to_the_top(spark):
+    df = spark.createDataFrame([(i, i - 1) for i in range(1, 1201)], "employee_id long, reports_to long")
+    assert ancestor_pairs(df).count() == 1200 * 1201 // 2
+    assert management_chain(df).where("top_manager_id = 1 and depth = employee_id - 1").count() == 1200
