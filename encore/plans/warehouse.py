@@ -344,6 +344,40 @@ def build_id(spark: SparkSession, source_dir: str) -> str:
     return storage.fingerprint(source_dir, *files)
 
 
+def staged_sources(spark: SparkSession, source_dir: str, root: str) -> tuple[SourceTables, DataFrame]:
+    """Stage the source tables below ``root``; returns them and the invoices with repaired totals."""
+    staging_dir = posixpath.join(root, "staging")
+    stage_tables(spark, source_dir, staging_dir)
+    staged = _StagedTables(spark, staging_dir)
+    return staged, storage.write_version(repair_totals(staged.invoices(), staged.lines()),
+                                         posixpath.join(staging_dir, "invoice_repaired"))
+
+
+def write_tables(tables: dict[str, DataFrame], build: str) -> dict[str, DataFrame]:
+    """Write the six warehouse tables to the folder of a new build, the fact by year, and read them back."""
+    for name, df in tables.items():
+        by_year = name == "fact_sales"
+        storage.write_new(df.withColumn("invoice_year", F.year("invoice_date")) if by_year else df,
+                          posixpath.join(build, name), partition_by=["invoice_year"] if by_year else None)
+    return read_build(next(iter(tables.values())).sparkSession, build)
+
+
+def read_build(spark: SparkSession, build: str) -> dict[str, DataFrame]:
+    """The six tables of one build."""
+    return {name: spark.read.parquet(posixpath.join(build, name)).drop("invoice_year") for name in WAREHOUSE_TABLES}
+
+
+def integrity_report(stored: Warehouse, staged: SourceTables) -> DataFrame:
+    """Violations of the warehouse's column, key and reference rules: ``check, table_name, column_name, violations``."""
+    from .quality import column_constraints, foreign_keys, primary_keys
+
+    found = [("column_constraints", column_constraints(stored)),
+             ("primary_keys", primary_keys(stored, staged).where(F.col("table_name").isin(list(WAREHOUSE_TABLES)))),
+             ("foreign_keys", foreign_keys(stored, staged, include_sources=False))]
+    parts = [df.select(F.lit(check).alias("check"), "table_name", "column_name", "violations") for check, df in found]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
 def build_warehouse(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Stage, repair, build, check and (when clean) publish the warehouse.
 
@@ -358,46 +392,24 @@ def build_warehouse(spark: SparkSession, source_dir: str, root: str | None = Non
        failed build never replaces the warehouse readers see.
     Returns ``(table_name, row_count, published)`` per warehouse table.
     """
-    from .quality import column_constraints, foreign_keys, primary_keys
+    _, written, published = write_build(spark, source_dir, root or storage.warehouse_root(spark, source_dir))
+    counts = [(name, df.count(), published) for name, df in written.items()]
+    return spark.createDataFrame(counts, "table_name string, row_count bigint, published boolean")
 
-    root = root or storage.warehouse_root(spark, source_dir)
-    staging_dir = posixpath.join(root, "staging")
-    stage_tables(spark, source_dir, staging_dir)
-    staged_parquet = _StagedTables(spark, staging_dir)
-    repaired = storage.write_version(repair_totals(staged_parquet.invoices(), staged_parquet.lines()),
-                                     posixpath.join(staging_dir, "invoice_repaired"))
+
+def write_build(spark: SparkSession, source_dir: str, root: str) -> tuple[str, dict[str, DataFrame], bool]:
+    """The steps of :func:`build_warehouse`: the build's folder, its tables and whether it was published."""
+    staged, repaired = staged_sources(spark, source_dir, root)
     build = posixpath.join(root, "builds", f"{build_id(spark, source_dir)}-{storage.new_version_id()}")
-    wh = build_tables(staged_parquet, invoices=repaired)
-    written = {}
-    for name, df in wh.tables().items():
-        path = posixpath.join(build, name)
-        if name == "fact_sales":
-            storage.write_new(df.withColumn("invoice_year", F.year("invoice_date")), path,
-                              partition_by=["invoice_year"])
-            written[name] = spark.read.parquet(path).drop("invoice_year")
-        else:
-            written[name] = storage.write_new(df, path)
-    stored = Warehouse(keyed_lines=wh.keyed_lines, dropped_lines=wh.dropped_lines, **written)
+    wh = build_tables(staged, invoices=repaired)
+    written = write_tables(wh.tables(), build)
     storage.write_new(wh.dropped_lines, posixpath.join(build, "_dropped_lines"))
-    checks = {
-        "column_constraints": column_constraints(stored).select(
-            F.lit("column_constraints").alias("check"), "table_name", "column_name",
-            "violations"),
-        "primary_keys": primary_keys(stored, staged_parquet).where(
-            F.col("table_name").isin(list(WAREHOUSE_TABLES))).select(
-            F.lit("primary_keys").alias("check"), "table_name", "column_name", "violations"),
-        "foreign_keys": foreign_keys(stored, staged_parquet, include_sources=False).select(
-            F.lit("foreign_keys").alias("check"), "table_name", "column_name", "violations"),
-    }
-    report_df = checks["column_constraints"].unionByName(checks["primary_keys"]) \
-        .unionByName(checks["foreign_keys"])
-    report = storage.write_new(report_df, posixpath.join(build, "_integrity_report"))
-    failures = report.where(F.col("violations") > 0).count()
-    published = failures == 0
+    stored = Warehouse(keyed_lines=wh.keyed_lines, dropped_lines=wh.dropped_lines, **written)
+    report = storage.write_new(integrity_report(stored, staged), posixpath.join(build, "_integrity_report"))
+    published = report.where(F.col("violations") > 0).isEmpty()
     if published:
         storage.publish(spark, root, build)
-    counts = [(name, written[name].count(), published) for name in WAREHOUSE_TABLES]
-    return spark.createDataFrame(counts, "table_name string, row_count bigint, published boolean")
+    return build, written, published
 
 
 class _StagedTables(SourceTables):
