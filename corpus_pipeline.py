@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from encore.llm.corpus import corpus_table, stored
 from encore.llm.decontaminate import find_leaks

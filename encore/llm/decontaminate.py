@@ -11,7 +11,6 @@ occurs, as it is in a question that was given new parameters.
 from __future__ import annotations
 
 import re
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
