@@ -28,7 +28,7 @@ from ..session import cut_lineage
 from ..sources import storage
 from ..sources.schemas import STAGED_TABLES
 from ..sources.tables import SourceTables, read_table
-from .calendar import CALENDAR_END, CALENDAR_START, calendar_size, dim_date
+from .calendar import calendar_size, dim_date
 
 EMPLOYEE_CONTACT = ("address", "city", "state", "country", "postal_code", "phone", "fax", "email")
 CUSTOMER_FILLED = ("company",) + EMPLOYEE_CONTACT
@@ -119,15 +119,14 @@ def dim_product(track: DataFrame, album: DataFrame, artist: DataFrame,
                 media_type: DataFrame, genre: DataFrame) -> DataFrame:
     """Product dimension: the catalogue flattened by inner joins, keys 1..n by track id.
 
-    Genre and media type are fixed lists and are broadcast; album and artist
-    are left to the planner.
+    The planner broadcasts the tables whose size allows it.
     """
     flat = (track.join(album.select("album_id", F.col("title").alias("album_title"), "artist_id"),
                        "album_id", "inner")
             .join(artist.select("artist_id", F.col("name").alias("artist_name")), "artist_id", "inner")
-            .join(F.broadcast(media_type.select("media_type_id", F.col("name").alias("media_type_name"))),
+            .join(media_type.select("media_type_id", F.col("name").alias("media_type_name")),
                   "media_type_id", "inner")
-            .join(F.broadcast(genre.select("genre_id", F.col("name").alias("genre_name"))),
+            .join(genre.select("genre_id", F.col("name").alias("genre_name")),
                   "genre_id", "inner"))
     keyed = dense_keys(flat, "track_id", "track_key")
     return keyed.select(
