@@ -14,9 +14,14 @@ from __future__ import annotations
 import bisect
 import math
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..sources.storage import write_new
+
+RANGE_ROWS = 2_000_000  # rows that one task orders
+
 
 def _range_cuts(df: DataFrame, col: str, ranges: int, rel_error: float = 0.001) -> list:
     """Sorted distinct cut points splitting ``col`` into about ``ranges`` ranges."""
@@ -121,24 +126,30 @@ def interpolated_quantiles(df: DataFrame, col: str, probs) -> tuple[int, dict]:
 
 def dense_keys(df: DataFrame, order_col: str, name: str, ranges: int | None = None,
                cuts_from: DataFrame | None = None, tiebreak=()) -> DataFrame:
-    """Add ``name`` = 1..n in ascending ``order_col`` (non-NULL), then ``tiebreak``.
+    """Add ``name`` = 1..n in ascending ``order_col`` (non-NULL), then ``tiebreak``; for dimensions.
 
     ``order_col`` with ``tiebreak`` must order the rows uniquely; equal
     ``order_col`` values always fall in the same range.
 
     The rows are cut into value ranges (frozen literal cut points), each
     range is counted, and a key is the range's offset plus the row's number
-    within its range.  Every shuffle is by range, so no task holds more than
-    about ``n / ranges`` rows, and reruns give the same keys whatever the
-    input partitioning.  ``cuts_from`` may name a cheaper table with the
+    within its range.  Every shuffle is by range, and ranges are cut anew where
+    they would hold over ``RANGE_ROWS`` rows, so no task grows with the table.
+    Reruns give the same keys whatever the input partitioning.  ``cuts_from`` may name a cheaper table with the
     same value distribution (a superset of the ids) to draw cut points from.
     The input is read three times (cut points, range counts, keys), so an
     expensive input should be checkpointed first.
     """
-    cuts = _range_cuts(cuts_from if cuts_from is not None else df, order_col,
-                       ranges or _default_ranges(df))
-    ranged = df.withColumn("_r", range_index(F.col(order_col).cast("double"), cuts))
-    sizes = dict(ranged.groupBy("_r").count().collect())
+    def cut(n: int) -> tuple[list, DataFrame, dict]:
+        cuts = _range_cuts(df if cuts_from is None else cuts_from, order_col, n, min(0.001, 0.2 / n))
+        ranged = df.withColumn("_r", range_index(F.col(order_col).cast("double"), cuts))
+        return cuts, ranged, dict(ranged.groupBy("_r").count().collect())
+
+    ranges = ranges or _default_ranges(df)
+    cuts, ranged, sizes = cut(ranges)
+    needed = math.ceil(sum(sizes.values()) / RANGE_ROWS)
+    if needed > ranges:
+        cuts, ranged, sizes = cut(needed)
     offsets, total = [], 0
     for r in range(len(cuts) + 1):
         offsets.append(total)
@@ -149,3 +160,24 @@ def dense_keys(df: DataFrame, order_col: str, name: str, ranges: int | None = No
     return (ranged.withColumn(name, offset + F.row_number().over(w).cast("bigint"))
             .drop("_r"))
 
+
+def store_numbered(df: DataFrame, order_col: str, name: str, counted: str, rows: int, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` once and read it back with ``name`` = 1..n in order of ``order_col``.
+
+    For tables too large to be read several times before they are numbered.
+    Only rows where the column ``counted`` is true get a number, the others
+    NULL.  ``rows``, about how many rows there are, sets how many ranges are
+    sorted, each by one task; one count per range reaches the driver.
+    """
+    place_bits = 33  # monotonically_increasing_id: the partition, then the place in it
+    ranges = max(_default_ranges(df), math.ceil(rows / RANGE_ROWS))
+    placed = write_new(df.repartitionByRange(ranges, order_col)
+                       .sortWithinPartitions(F.col(counted).desc_nulls_last(), order_col)
+                       .withColumn("_at", F.monotonically_increasing_id()), path)
+    part = F.shiftright("_at", place_bits).cast("int")
+    sizes = np.zeros(ranges + 1, dtype=np.int64)
+    for at, n in placed.where(counted).groupBy(part).count().collect():
+        sizes[at + 1] = n
+    before = F.get(F.lit(np.cumsum(sizes)), part)
+    place = F.col("_at").bitwiseAND(F.lit((1 << place_bits) - 1))
+    return placed.withColumn(name, F.when(F.col(counted), before + place + 1)).drop("_at")

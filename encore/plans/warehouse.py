@@ -6,10 +6,11 @@ and product dimensions (each with dense surrogate keys in natural-id order)
 and the line-grain sales fact.  Integrity checks run on the new tables and
 the build is published only when they find nothing.
 
-Shuffles of line-grain data are kept to two: invoice lines meet their
-invoice (carrying every invoice-level key already resolved at invoice grain)
-once, and the range shuffle that numbers the lines.  The sales-info
-dimension and the fact are both projections of that one keyed line table.
+Line-grain data is shuffled twice: by invoice, where repeated lines go, totals
+are summed and lines meet their invoice (carrying every invoice-level key
+already resolved at invoice grain), and by ranges of line ids, which numbers
+them.  The result is written once; the sales-info dimension, the fact and the
+drop counts are projections of it that read only their own columns.
 """
 
 from __future__ import annotations
@@ -23,8 +24,8 @@ from pyspark.sql import functions as F
 from ..functions.dates import date_key
 from ..functions.text import fill_missing
 from ..operators.joins import join_checked
-from ..operators.ordering import dense_keys
-from ..session import cut_lineage
+from ..operators.ordering import dense_keys, store_numbered
+from ..session import cut_lineage, work_location
 from ..sources import storage
 from ..sources.schemas import STAGED_TABLES
 from ..sources.tables import SourceTables, read_table
@@ -166,16 +167,15 @@ def invoice_keys(invoices: DataFrame, customers: DataFrame, employees: DataFrame
 
 def lines_with_invoice_keys(lines: DataFrame, inv_keys: DataFrame) -> DataFrame:
     """Every distinct line with its invoice's fields and keys (NULL when the
-    invoice is missing, flagged by ``_has_invoice``), checkpointed: the one
-    line-grain join of the load."""
-    flagged = inv_keys.withColumn("_has_invoice", F.lit(True))
-    return cut_lineage(lines.join(flagged, "invoice_id", "left"))
+    invoice is missing, flagged by ``_has_invoice``)."""
+    return lines.join(inv_keys.withColumn("_has_invoice", F.lit(True)), "invoice_id", "left")
 
 
-def keyed_lines(lines_keys: DataFrame) -> DataFrame:
-    """Lines that match an invoice, numbered 1..n by line id."""
-    matched = lines_keys.where(F.col("_has_invoice").isNotNull()).drop("_has_invoice")
-    return dense_keys(matched, "invoice_line_id", "invoice_line_key")
+def numbered_lines(src: SourceTables, lines_keys: DataFrame) -> DataFrame:
+    """The lines, written once; those with an invoice have ``invoice_line_key`` 1..n by line id."""
+    return store_numbered(lines_keys, "invoice_line_id", "invoice_line_key", "_has_invoice",
+                          src["invoice_line"].count(),
+                          work_location(src.spark, "keyed_lines", storage.new_version_id()))
 
 
 # Reasons a line misses the fact, in the order they are tested.
@@ -208,19 +208,18 @@ def drop_reasons(lines_keys: DataFrame, products: DataFrame) -> DataFrame:
             .orderBy("_order").drop("_order"))
 
 
-def dim_sales_info_of(keyed: DataFrame) -> DataFrame:
+def dim_sales_info_of(keyed: DataFrame, billing=BILLING_FIELDS) -> DataFrame:
     return keyed.select("invoice_line_key", "invoice_line_id", "invoice_id",
-                        *[fill_missing(F.col(c)).alias(c) for c in BILLING_FIELDS])
+                        *[fill_missing(F.col(c)).alias(c) for c in billing])
 
 
-def fact_sales_of(keyed: DataFrame, products: DataFrame) -> DataFrame:
-    """The line-grain fact from keyed lines and the product dimension.
+def fact_sales_of(keyed: DataFrame, track_keys: DataFrame) -> DataFrame:
+    """The line-grain fact from keyed lines and the products' ``track_id, track_key``.
 
     Lines lacking a calendar day, customer or employee are dropped first;
     the product key lookup (a bounded catalogue) is broadcast after a size
     check, so the hit track on a tenth of all lines causes no skewed shuffle.
     """
-    track_keys = products.select("track_id", "track_key")
     matched = keyed.where(F.col("date_key").isNotNull() & F.col("customer_key").isNotNull()
                           & F.col("employee_key").isNotNull())
     withp = join_checked(matched, track_keys, "track_id", "inner")
@@ -252,31 +251,29 @@ class Warehouse:
         return {name: getattr(self, name) for name in WAREHOUSE_TABLES}
 
 
-def build_tables(src: SourceTables, invoices: DataFrame | None = None,
-                 checkpoint_lines: bool = True) -> Warehouse:
+def build_tables(src: SourceTables, invoices: DataFrame | None = None, billing=BILLING_FIELDS) -> Warehouse:
     """Build all six warehouse tables from the sources, and the drop counts.
 
     ``invoices`` are the (repaired) invoices to load; by default they are
-    repaired here.  Lines meet their invoice's keys once (checkpointed); the
-    numbered line table is checkpointed too, so that the sales-info
-    dimension, the fact and the drop counts reuse them without recomputing
-    the line-grain join.
+    repaired here.  ``billing`` names the billing fields that the sales-info
+    dimension gets; loads that only need its keys leave them out, so that no
+    text goes along with the lines.
     """
     spark = src.spark
-    lines = src.lines()
+    lines = src.lines_by_invoice()
+    fields = ["customer_id", "invoice_date", "total", *billing]
     if invoices is None:
-        invoices = repair_totals(src.invoices(), lines)
+        invoices = repair_totals(src.invoices(*fields), lines)
     employees = dim_employee(src["employee"])
     customers = dim_customer(src["shopper"])
     products = dim_product(src["track"], src["album"], src["artist"], src["media_type"], src["genre"])
     calendar = dim_date(spark)
-    inv_keys = invoice_keys(invoices, customers, employees, calendar_size(), calendar)
-    lines_keys = lines_with_invoice_keys(lines, inv_keys)
-    keyed = keyed_lines(lines_keys)
-    if checkpoint_lines:
-        keyed = cut_lineage(keyed)
-    return Warehouse(employees, customers, dim_sales_info_of(keyed), calendar, products,
-                     fact_sales_of(keyed, products), keyed, drop_reasons(lines_keys, products))
+    inv_keys = invoice_keys(invoices.select("invoice_id", *fields), customers, employees, calendar_size(), calendar)
+    numbered = numbered_lines(src, lines_with_invoice_keys(lines, inv_keys))
+    keyed = numbered.where("_has_invoice").drop("_has_invoice")
+    track_keys = cut_lineage(products.select("track_id", "track_key"))
+    return Warehouse(employees, customers, dim_sales_info_of(keyed, billing), calendar, products,
+                     fact_sales_of(keyed, track_keys), keyed, drop_reasons(numbered, track_keys))
 
 
 def load_employee_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -305,14 +302,14 @@ def load_sales_info_dimension(spark: SparkSession, source_dir: str) -> DataFrame
     """Build and write the line-grain sales-info dimension."""
     src = SourceTables(spark, source_dir)
     root = storage.warehouse_root(spark, source_dir)
-    joined = cut_lineage(src.lines("invoice_id").join(src.invoices(*BILLING_FIELDS), "invoice_id", "inner"))
-    keyed = dense_keys(joined, "invoice_line_id", "invoice_line_key")
-    return storage.write_version(dim_sales_info_of(keyed), posixpath.join(root, "current", "dim_sales_info"))
+    joined = lines_with_invoice_keys(src.lines("invoice_id"), src.invoices(*BILLING_FIELDS)).where("_has_invoice")
+    return storage.write_version(dim_sales_info_of(numbered_lines(src, joined)),
+                                 posixpath.join(root, "current", "dim_sales_info"))
 
 
 def sales_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """The sales fact as a DataFrame (not written), with repaired invoice totals."""
-    return build_tables(SourceTables(spark, source_dir)).fact_sales
+    return build_tables(SourceTables(spark, source_dir), billing=()).fact_sales
 
 
 def load_sales_fact(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -320,7 +317,7 @@ def load_sales_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     how many lines each unmatched join dropped."""
     src = SourceTables(spark, source_dir)
     root = storage.warehouse_root(spark, source_dir)
-    wh = build_tables(src)
+    wh = build_tables(src, billing=())
     fact = wh.fact_sales.withColumn("invoice_year", F.year("invoice_date"))
     written = storage.write_version(fact, posixpath.join(root, "current", "fact_sales"),
                                     partition_by=["invoice_year"])

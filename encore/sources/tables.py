@@ -55,6 +55,11 @@ class SourceTables:
         """One row per invoice_line_id (repeats are identical copies); see :meth:`invoices`."""
         return self._unique("invoice_line", "invoice_line_id", columns)
 
+    def lines_by_invoice(self) -> DataFrame:
+        """One row per line, already partitioned by invoice: sums per invoice
+        and joins with invoices then move no line again."""
+        return self["invoice_line"].repartition("invoice_id").distinct()
+
     def _unique(self, name: str, key: str, columns) -> DataFrame:
         df = self[name]
         if columns:

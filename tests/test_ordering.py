@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from encore.operators.ordering import dense_keys, interpolated_quantiles, order_statistics
+from encore.operators.ordering import dense_keys, interpolated_quantiles, order_statistics, store_numbered
 
 import numpy as np
 
@@ -36,3 +36,13 @@ def test_dense_keys_are_one_to_n_under_any_partitioning(spark):
     for parts in (1, 5, 13):
         got = {r["id"]: r["key"] for r in dense_keys(base.repartition(parts), "id", "key", ranges=9).collect()}
         assert got == want
+
+
+def test_stored_rows_are_numbered_in_order_and_only_where_counted(spark, scratch):
+    ids = random.Random(2).sample(range(10_000_000), 3000)
+    rows = [(i, True if i % 7 else None) for i in ids]
+    df = spark.createDataFrame(rows, "id long, counted boolean").repartition(5)
+    got = {r["id"]: r["key"] for r in store_numbered(df, "id", "key", "counted", len(rows), scratch + "/n").collect()}
+    want = {i: k + 1 for k, i in enumerate(sorted(i for i in ids if i % 7))}
+    assert got == {i: want.get(i) for i in ids}
+    assert store_numbered(df.limit(0), "id", "key", "counted", 0, scratch + "/empty").count() == 0
