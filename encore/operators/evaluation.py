@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import cut_lineage
+from .ordering import range_cuts, range_index
+
 CLASSES = (0, 1, 2)
 
 
@@ -81,18 +84,23 @@ def precision_recall(pred: DataFrame, score: str, positive: int, group: str = "f
     """(group, threshold, precision, recall) of flagging ``score >= t`` at each distinct score,
     plus a NULL-threshold row with precision 1 and recall 0.
 
-    Rows are first counted per distinct score; the running sums then go over
-    distinct scores in descending order within each group.
+    Rows are first counted per distinct score.  Running sums, from the highest
+    score down, go over the scores of one range in one task; what the ranges above
+    hold is added from one row per range.
     """
-    per_score = pred.groupBy(group, F.col(score).alias("threshold")).agg(
-        F.count(F.lit(1)).alias("_n"), F.count_if(F.col("label") == positive).alias("_pos"))
-    w = Window.partitionBy(group).orderBy(F.col("threshold").desc()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    positives = F.sum("_pos").over(Window.partitionBy(group))
-    curve = per_score.select(
-        group, "threshold",
-        (F.sum("_pos").over(w) / F.sum("_n").over(w)).alias("precision"),
-        F.when(positives > 0, F.sum("_pos").over(w) / positives).otherwise(0.0).alias("recall"))
+    per_score = cut_lineage(pred.groupBy(group, F.col(score).alias("threshold")).agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if(F.col("label") == positive).alias("_pos")))
+    ranged = per_score.withColumn("_r", range_index(F.col("threshold"), range_cuts(per_score, "threshold")))
+    down = Window.partitionBy(group).orderBy(F.col("_r").desc())
+    above = ranged.groupBy(group, "_r").agg(F.sum("_n").alias("_n"), F.sum("_pos").alias("_pos")).select(
+        group, "_r", (F.sum("_n").over(down) - F.col("_n")).alias("_n_above"),
+        (F.sum("_pos").over(down) - F.col("_pos")).alias("_pos_above"),
+        F.sum("_pos").over(Window.partitionBy(group)).alias("_positives"))
+    within = Window.partitionBy(group, "_r").orderBy(F.col("threshold").desc())
+    flagged = F.col("_pos_above") + F.sum("_pos").over(within)
+    curve = ranged.join(above, [group, "_r"]).select(
+        group, "threshold", (flagged / (F.col("_n_above") + F.sum("_n").over(within))).alias("precision"),
+        F.when(F.col("_positives") > 0, flagged / F.col("_positives")).otherwise(0.0).alias("recall"))
     ends = pred.select(group).distinct().select(group, F.lit(None).cast("double").alias("threshold"),
                                                 F.lit(1.0).alias("precision"), F.lit(0.0).alias("recall"))
     return curve.unionByName(ends)

@@ -23,8 +23,9 @@ from ..sources.storage import write_new
 RANGE_ROWS = 2_000_000  # rows that one task orders
 
 
-def _range_cuts(df: DataFrame, col: str, ranges: int, rel_error: float = 0.001) -> list:
-    """Sorted distinct cut points splitting ``col`` into about ``ranges`` ranges."""
+def range_cuts(df: DataFrame, col: str, ranges: int | None = None, rel_error: float = 0.001) -> list:
+    """Sorted distinct cut points splitting ``col`` into about ``ranges`` ranges, by default one per shuffle partition."""
+    ranges = ranges or _default_ranges(df)
     if ranges <= 1:
         return []
     probs = [i / ranges for i in range(1, ranges)]
@@ -63,7 +64,7 @@ def order_statistics(df: DataFrame, col: str, positions, ranges: int | None = No
     positions = sorted({int(p) for p in positions})
     counted = (df.where(F.col(col).isNotNull()).groupBy(col).count()
                .withColumnRenamed("count", "_n"))
-    cuts = _range_cuts(counted, col, ranges or _default_ranges(df))
+    cuts = range_cuts(counted, col, ranges)
     ranged = counted.withColumn("_r", range_index(F.col(col).cast("double"), cuts))
     sizes = dict(ranged.groupBy("_r").agg(F.sum("_n").alias("n")).collect())
     offsets, total = {}, 0
@@ -141,7 +142,7 @@ def dense_keys(df: DataFrame, order_col: str, name: str, ranges: int | None = No
     expensive input should be checkpointed first.
     """
     def cut(n: int) -> tuple[list, DataFrame, dict]:
-        cuts = _range_cuts(df if cuts_from is None else cuts_from, order_col, n, min(0.001, 0.2 / n))
+        cuts = range_cuts(df if cuts_from is None else cuts_from, order_col, n, min(0.001, 0.2 / n))
         ranged = df.withColumn("_r", range_index(F.col(order_col).cast("double"), cuts))
         return cuts, ranged, dict(ranged.groupBy("_r").count().collect())
 

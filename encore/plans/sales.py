@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import fill_missing, normalized_key
@@ -308,29 +308,27 @@ def dashboard_visuals() -> dict:
     }
 
 
-def sales_rollup(sales: DataFrame, by) -> DataFrame:
-    """Revenue, units, lines, invoices and customers grouped by any attributes."""
-    return sales.groupBy(*by).agg(
-        revenue_sum(), F.sum("quantity").cast("bigint").alias("units"),
-        F.count(F.lit(1)).cast("bigint").alias("lines"),
-        F.count_distinct("invoice_id").cast("bigint").alias("invoices"),
-        F.count_distinct("customer_id").cast("bigint").alias("customers"))
-
-
 def dashboard_measures(sales: DataFrame) -> DataFrame:
     """The dashboard's measures per visual and member, in one pass.
 
-    Each line is tagged with its member in every visual (an ``explode`` of
-    six tags), then one aggregate groups by (visual, member).  Revenue sums
-    extended amounts, never the invoice total repeated on each line.
+    Lines are first added up per invoice and product attribute, then each of
+    these rows is tagged with its member in every visual (an ``explode`` of six
+    tags) and added up per member and invoice, so that few rows remain where
+    invoices and customers are counted.  Revenue sums extended amounts, never the
+    invoice total repeated on each line.
     """
-    tags = F.array(*[F.struct(F.lit(v).alias("visual"),
-                              (c if c is not None else F.lit("all")).alias("member"))
+    def add_up(rows: DataFrame, by: list, lines: Column) -> DataFrame:
+        return rows.groupBy("invoice_id", "customer_id", *by).agg(
+            F.sum("amount").alias("amount"), F.sum("quantity").alias("quantity"), F.sum(lines).alias("lines"))
+
+    tags = F.array(*[F.struct(F.lit(v).alias("visual"), (c if c is not None else F.lit("all")).alias("member"))
                      for v, c in dashboard_visuals().items()])
-    tagged = sales.select(F.explode(tags).alias("t"), "amount", "quantity", "invoice_id",
-                          "customer_id").select("t.visual", "t.member", "amount", "quantity",
-                                                "invoice_id", "customer_id")
-    return sales_rollup(tagged, ["visual", "member"])
+    by_product = add_up(sales, ["day", "country", "employee_id", "genre_name", "media_type_name"], F.lit(1))
+    tagged = by_product.select("invoice_id", "customer_id", "amount", "quantity", "lines", F.inline(tags))
+    return add_up(tagged, ["visual", "member"], F.col("lines")).groupBy("visual", "member").agg(
+        revenue_sum(), F.sum("quantity").cast("bigint").alias("units"), F.sum("lines").cast("bigint").alias("lines"),
+        F.count_distinct("invoice_id").cast("bigint").alias("invoices"),
+        F.count_distinct("customer_id").cast("bigint").alias("customers"))
 
 
 def dashboard_report_measures(spark: SparkSession, source_dir: str) -> DataFrame:
