@@ -246,10 +246,10 @@ def frame_fingerprint(frame: DataFrame) -> str:
 
 def solver_settings() -> str:
     """All code and settings that fits depend on: results stored under others are not reused."""
-    return "".join(inspect.getsource(m) for m in (models, neighbors, sys.modules[__name__]))
+    return repr(GRID) + "".join(inspect.getsource(m) for m in (models, neighbors, sys.modules[__name__]))
 
 
-def tuned_scores(frame: DataFrame, grid=GRID) -> list[tuple]:
+def tuned_scores(frame: DataFrame) -> list[tuple]:
     """Grid scores, stored once per distinct modelling frame and reused afterwards.
 
     Tuning is the expensive step; its result table is written to the shared
@@ -258,13 +258,12 @@ def tuned_scores(frame: DataFrame, grid=GRID) -> list[tuple]:
     refitting the whole grid.
     """
     spark = frame.sparkSession
-    key = frame_fingerprint(frame) + ("" if grid is GRID else storage.fingerprint(repr(grid)))
-    path = work_location(spark, "modelling", key, "grid_scores")
+    path = work_location(spark, "modelling", frame_fingerprint(frame), "grid_scores")
     if storage.table_exists(spark, path):
         rows = storage.read_latest(spark, path).collect()
         return sorted(((r["family"], r["params"], r["mean_accuracy"], r["order"]) for r in rows),
                       key=lambda t: t[3])
-    scores = grid_scores(frame, grid)
+    scores = grid_scores(frame, GRID)
     storage.write_version(spark.createDataFrame(
         scores, "family string, params string, mean_accuracy double, order int"), path)
     return scores
