@@ -5,7 +5,8 @@ are therefore compared as templates, with typed placeholders in the place of
 such words.  Windows of template words are hash-joined between documents and
 benchmark items.  What filled the placeholders is then checked: within one
 passage every value of the item must be replaced in the same way wherever it
-occurs, as it is in a question that was given new parameters.
+occurs, as it is in a question that was given new parameters.  Where an item
+repeats a window, only the best aligned match of each place is compared.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage
@@ -133,17 +134,32 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window_words: int = 5, sim
     found = _windows(texts, "doc_id", window_words, wanted)
     item_side = asked.join(lengths, "item_id").select(
         "item_id", "windows", "window", F.col("place").alias("item_place"), F.col("slots").alias("item_slots"))
-    # matches of one passage lie within an item's length of each other: in one of two overlapping cells
-    offset = (F.col("place") - F.col("item_place")) / (2 * F.col("windows"))
-    met = found.join(item_side, "window").withColumn("cell", F.explode(F.array(
-        F.floor(offset) * 2, F.floor(offset + 0.5) * 2 + 1)))
-    passages = met.groupBy("doc_id", "item_id", "windows", "cell").agg(
-        F.count_distinct("item_place").alias("held"),
-        F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))).alias("swaps"))
-    consistent = F.size(F.array_distinct(F.col("swaps.item_slots"))) == F.size("swaps")
+    shift = F.col("place") - F.col("item_place")
+    met = found.join(item_side, "window").select(
+        "doc_id", "item_id", "windows", "item_place", "item_slots", "slots", shift.alias("shift")).distinct()
+    # an unbroken run of matches is better aligned than a chance match of a window that the item repeats
+    line = Window.partitionBy("doc_id", "item_id", "shift")
+    met = met.withColumn("run", F.col("item_place") - F.dense_rank().over(line.orderBy("item_place")))
+    met = met.withColumn("length", F.count("*").over(Window.partitionBy("doc_id", "item_id", "shift", "run")))
+    met = cut_lineage(met.withColumn("swap", F.arrays_zip("item_slots", "slots")))
     share = F.col("held") / F.col("windows")
-    return passages.where((share >= similarity) & consistent).groupBy("doc_id", "item_id").agg(
-        F.max(share).alias("share"))
+    consistent = F.size(F.array_distinct(F.col("swaps.item_slots"))) == F.size("swaps")
+    swaps = F.array_distinct(F.flatten(F.collect_set("swap"))).alias("swaps")
+    unbroken = met.groupBy("doc_id", "item_id", "windows", "shift").agg(F.count_distinct("item_place").alias("held"), swaps)
+    # where words were put in or left out, matches of one passage still lie within an item's length
+    # of each other: in one of two overlapping cells
+    offset = F.col("shift") / (2 * F.col("windows"))
+    best = met.withColumn("cell", F.explode(F.array(F.floor(offset) * 2, F.floor(offset + 0.5) * 2 + 1))).groupBy(
+        "doc_id", "item_id", "windows", "cell", "item_place").agg(
+        F.max_by("swap", F.struct("length", "shift")).alias("swap"),
+        F.max((F.col("item_slots") == F.col("slots")).cast("int")).alias("same"))
+    passages = best.groupBy("doc_id", "item_id", "windows", "cell").agg(
+        F.count("*").alias("held"), F.sum("same").alias("same"), swaps)
+    held = [unbroken.where(consistent), passages.where(consistent),
+            passages.select("doc_id", "item_id", "windows", F.col("same").alias("held"))]  # word for word
+    columns = ["doc_id", "item_id", share.alias("share")]
+    return held[0].select(*columns).unionByName(held[1].select(*columns)).unionByName(held[2].select(*columns)).where(
+        F.col("share") >= similarity).groupBy("doc_id", "item_id").agg(F.max("share").alias("share"))
 
 
 def find_document_leaks(spark: SparkSession, source_dir: str) -> DataFrame:

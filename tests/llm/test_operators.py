@@ -82,6 +82,16 @@ def test_leaks_are_found_by_template(spark, text, leaks):
     assert find_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_items_that_repeat_a_window_are_found(spark):
+    row, sums = "next in the row: 2 4 8 16 32 64 128", "3 + 4 = 7 , 5 + 6 = 11"
+    items = spark.createDataFrame([(1, row), (2, "then comes the row: 2 4 2 4 2 4 2"), (3, sums)], "item_id long, text string")
+    docs = spark.createDataFrame([
+        (1, f"so what comes {row} and why"), (2, "next in the row: 3 9 27 81 243 729 2187"),
+        (3, "then comes the row: 3 9 27 81 243 729 2187"),  # 2 is replaced in four ways
+        (4, f"we know {sums} by heart"), (5, f"1 + 1 = 2 , {sums} , 9 + 9 = 18")], "doc_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in find_leaks(docs, items).collect()} == {(1, 1), (2, 1), (4, 3), (5, 3)}
+
+
 def test_quality_learns_grades_and_keeps_good_rows(spark):
     rng = random.Random(2)
     common = ["".join(rng.choices("aeioulmnrst", k=rng.randint(2, 7))) for _ in range(300)]
