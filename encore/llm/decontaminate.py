@@ -26,16 +26,20 @@ UNITS = ("mm|cm|m|km|inch|inches|ft|foot|feet|yards?|miles?|mg|g|kg|t|lbs?|oz|po
          "gallons?|s|sec|seconds?|minutes?|min|h|hours?|days?|weeks?|months?|years?|cents?|dollars?|euros?|percent|"
          "kmh|mph|degrees?")
 NUMBER = re.compile(rb"[0-9][0-9.,:/]*(?<=[0-9])%?")
-UNIT = re.compile(rb"(<n> ?)(" + UNITS.encode() + rb")\b")
+UNIT = re.compile(rb"(<n> ?)(" + UNITS.encode() + rb")\b ?")
 NAME = re.compile(rb" (?<=[a-z,;>] )([A-Z][a-z]+)")  # capitalised inside a sentence
 PLACEHOLDERS = (b"<n>", b"<u>", b"<name>")
 PUNCTUATION = b".,;:!?\"'()[]"
 FILTER_WORD_BITS = 18  # the filter holds 64 bits for each of 2**18 words, whatever the benchmark's size
 
 
+def _single_spaced(text: bytes) -> bytes:
+    return b" ".join(text.split())
+
+
 def template_words(text: bytes) -> list[bytes]:
     """The words of ``text`` with numbers, units after numbers, and names as placeholders."""
-    text = UNIT.sub(rb"\1 <u> ", NUMBER.sub(b" <n> ", text))
+    text = UNIT.sub(rb"\1 <u> ", _single_spaced(NUMBER.sub(b" <n> ", text)))
     return NAME.sub(b" <name>", text).lower().translate(None, PUNCTUATION).split()
 
 
@@ -49,7 +53,7 @@ def placeholder_values(text: bytes) -> list[str]:
             return match.expand(instead)
         return replace
 
-    text = UNIT.sub(note(1, 2, rb"\1 <u> "), NUMBER.sub(note(0, 0, b" <n> "), text))
+    text = UNIT.sub(note(1, 2, rb"\1 <u> "), _single_spaced(NUMBER.sub(note(0, 0, b" <n> "), text)))
     words = NAME.sub(note(2, 1, b" <name>"), text).lower().translate(None, PUNCTUATION).split()
     values = [iter(v) for v in found]
     # text that itself spells a placeholder has no value behind it

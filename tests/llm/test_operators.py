@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from encore.llm.chat import format_conversations, format_turns, read_turns, summarize_formatted
-from encore.llm.decontaminate import find_leaks
+from encore.llm.decontaminate import find_leaks, placeholder_values, template_words
 from encore.llm.exact_dedup import exact_duplicates
 from encore.llm.mixing import STRIDES, mix_sources
 from encore.llm.quality import graded_labels, judge_quality, select_quality, train_quality_model
@@ -92,6 +92,15 @@ def test_items_that_repeat_a_window_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in find_leaks(docs, items).collect()} == {(1, 1), (2, 1), (4, 3), (5, 3)}
 
 
+def test_units_and_names_after_numbers_are_placeholders(spark):
+    assert template_words(b"runs 120 km  with 5 Annas, 3kg Tom") == b"runs <n> <u> with <n> <name> <n> <u> <name>".split()
+    assert placeholder_values(b"runs 120 km  with 5 Annas, 3kg Tom") == ["120", "km", "5", "annas", "3", "kg", "tom"]
+    item = "a road of 120 km is cut into parts of 4 km each"
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    docs = spark.createDataFrame([(1, item.replace("km", "miles"))], "doc_id long, text string")
+    assert find_leaks(docs, items).count() == 1
+
+
 def test_quality_learns_grades_and_keeps_good_rows(spark):
     rng = random.Random(2)
     common = ["".join(rng.choices("aeioulmnrst", k=rng.randint(2, 7))) for _ in range(300)]
