@@ -27,8 +27,8 @@ from ..operators.joins import join_checked
 from ..operators.ordering import dense_keys, store_numbered
 from ..session import cut_lineage, work_location
 from ..sources import storage
-from ..sources.schemas import STAGED_TABLES
-from ..sources.tables import SourceTables, read_table
+from ..sources.schemas import SOURCE_SCHEMAS, STAGED_TABLES
+from ..sources.tables import SourceTables, read_table, table_path
 from .calendar import calendar_size, dim_date
 
 EMPLOYEE_CONTACT = ("address", "city", "state", "country", "postal_code", "phone", "fax", "email")
@@ -328,16 +328,15 @@ def load_sales_fact(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- whole job
 
 def build_id(spark: SparkSession, source_dir: str) -> str:
-    """Identity of the sources a build reads: the folder and the exact files it holds.
+    """Identity of the sources a build reads: the folder and its files with their sizes and times of change.
 
     Each run writes a new build folder named by this identity and a fresh
     version id, so the folder tells which sources a build came from and a
     stopped run's partial folder is never reused or published.
     """
-    files = []
-    for name in STAGED_TABLES:
-        files += sorted(read_table(spark, source_dir, name).inputFiles())
-    return storage.fingerprint(source_dir, *files)
+    files = storage.source_files(spark, [table_path(source_dir, name) for name in STAGED_TABLES],
+                                 [SOURCE_SCHEMAS[name] for name in STAGED_TABLES])
+    return storage.fingerprint(source_dir, *sorted("|".join(map(str, row)) for row in files.collect()))
 
 
 def staged_sources(spark: SparkSession, source_dir: str, root: str) -> tuple[SourceTables, DataFrame]:
@@ -395,8 +394,9 @@ def build_warehouse(spark: SparkSession, source_dir: str, root: str | None = Non
 
 def write_build(spark: SparkSession, source_dir: str, root: str) -> tuple[str, dict[str, DataFrame], bool]:
     """The steps of :func:`build_warehouse`: the build's folder, its tables and whether it was published."""
-    staged, repaired = staged_sources(spark, source_dir, root)
+    # named first: sources that change while they are staged then count as newer than the build
     build = posixpath.join(root, "builds", f"{build_id(spark, source_dir)}-{storage.new_version_id()}")
+    staged, repaired = staged_sources(spark, source_dir, root)
     wh = build_tables(staged, invoices=repaired)
     written = write_tables(wh.tables(), build)
     storage.write_new(wh.dropped_lines, posixpath.join(build, "_dropped_lines"))
@@ -412,7 +412,6 @@ class _StagedTables(SourceTables):
     """Source accessor over the staging folder (newest version of each staged table)."""
 
     def __getitem__(self, name: str) -> DataFrame:
-        from ..sources.schemas import SOURCE_SCHEMAS
         return storage.read_latest(self.spark, posixpath.join(self.source_dir, name),
                                    SOURCE_SCHEMAS[name])
 
