@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from encore.llm.corpus import corpus_table, stored
+from encore.llm.corpus import corpus_table, single_spaced, stored, whole_text
 from encore.llm.decontaminate import find_leaks
 from encore.llm.exact_dedup import exact_duplicates
 from encore.llm.mixing import mix_sources
@@ -12,9 +13,14 @@ from encore.llm.quality import graded_labels, select_quality, train_quality_mode
 from encore.llm.simhash import near_duplicates
 
 
-def _keep_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is in ``ids``; of rows that repeat one, the first stays."""
-    return docs.join(ids.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``row_key`` that only rows of equal ``doc_id`` and text share; ids may be null or repeat."""
+    return docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+
+
+def _by_row(keyed: DataFrame) -> DataFrame:
+    """The rows of ``keyed`` under their ``row_key`` in place of ``doc_id``."""
+    return keyed.withColumn("doc_id", F.col("row_key")).drop("row_key")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -24,23 +30,36 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Of equal texts, keep the one with the smallest ``doc_id``."""
-    return _keep_ids(docs, exact_duplicates(docs).where("kept"))
+    kept = exact_duplicates(docs).where("kept").select(F.col("doc_id").alias("kept_id"), "text_sha256").distinct()
+    marked = docs.withColumn("digest", F.sha2(single_spaced(whole_text()), 256))
+    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("digest") == F.col("text_sha256"))
+    return marked.join(kept, same, "left_semi").dropDuplicates(["doc_id", "digest"]).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Of each group of near duplicates, keep the document with the smallest ``doc_id``."""
-    return _keep_ids(docs, near_duplicates(docs, shingle_words=3, max_bits=2).where("doc_id = component_id"))
+    keyed = _keyed(docs)
+    groups = near_duplicates(_by_row(keyed), shingle_words=3, max_bits=2).select(
+        F.col("doc_id").alias("row_key"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")  # a row without doc_id comes last
+    first = keyed.select("row_key", "doc_id").join(groups, "row_key").groupBy("component_id").agg(
+        F.min_by("row_key", order).alias("row_key"))
+    return keyed.join(first, "row_key", "left_semi").dropDuplicates(["row_key"]).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark."""
-    leaks = find_leaks(docs, corpus_table(spark, source_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    keyed = _keyed(docs)
+    leaks = find_leaks(_by_row(keyed), corpus_table(spark, source_dir, "benchmark")).select(
+        F.col("doc_id").alias("row_key")).distinct()
+    return keyed.join(leaks, "row_key", "left_anti").select(docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """How many words of each document the training mix takes."""
-    return mix_sources(docs)
+    keyed = _keyed(docs)
+    mixed = mix_sources(_by_row(keyed)).withColumnRenamed("doc_id", "row_key")
+    return keyed.select("row_key", "doc_id").distinct().join(mixed, "row_key").drop("row_key")
 
 
 STAGES = [

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import corpus_pipeline
+from encore.llm.corpus import stored
 
 
 def test_each_stage_drops_what_it_should(spark, tmp_path):
@@ -40,3 +41,22 @@ def test_each_stage_drops_what_it_should(spark, tmp_path):
     empty = docs.limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, empty, str(tmp_path)).count() == 0
+
+
+def test_null_and_repeated_ids_lose_only_duplicates(spark, tmp_path):
+    rng = random.Random(3)
+    one, two, three, four, five, leak = (" ".join(str(rng.random()) for _ in range(600)) for _ in range(6))
+    item = "which of the many old roads leads from the mill to the sea"
+    rows = [(None, one), (None, two), (None, two), (5, three), (5, one + " "), (5, four), (3, four), (None, five),
+            (5, f"{leak} {item}")]
+    docs = spark.createDataFrame([(i, t, "s") for i, t in rows], "doc_id long, text string, source string")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    kept = docs
+    for stage in (corpus_pipeline.drop_exact_duplicates, corpus_pipeline.drop_near_duplicates,
+                  corpus_pipeline.drop_benchmark_leaks):
+        kept = stored(stage(spark, kept, str(tmp_path)), "kept")
+    left = [(None, two), (None, five), (5, three), (5, one + " "), (3, four)]
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=repr) == sorted(left, key=repr)
+    mix = corpus_pipeline.mix_to_weights(spark, kept, str(tmp_path)).collect()
+    assert sorted((r.doc_id for r in mix), key=repr) == [3, 5, 5, None, None]
+    assert all(0 < r.taken <= 2 * r.size for r in mix)
