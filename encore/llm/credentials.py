@@ -4,7 +4,8 @@ A window slides over every candidate string and keeps the count of each
 character in it.  Moving on by one character changes two counts, from which
 the window's Shannon entropy follows.  Each class of characters has its own
 threshold, because hexadecimal digits can never be as varied as letters and
-digits.  Strings on an allow list, such as UUIDs, are random but no secrets.
+digits.  What an allow list names, such as UUIDs, is random but no secret; the
+rest of a string is still examined.
 """
 
 from __future__ import annotations
@@ -32,8 +33,9 @@ HEX_ONLY, HEX_BITS, MIXED_BITS = "^[0-9A-Fa-f-]+$", 3.2, 3.8
 ALLOWED = [
     "^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$",  # UUID
     "(?i)example|sample|placeholder|changeme|abcdefgh|12345678",  # stand-ins
-    "(/[^/]*){3}",  # paths
 ]
+# A path has three slashes, and few changes between cases and digits inside its names, unlike base64.
+PATH, CHANGES, CHARACTERS_PER_CHANGE = "(/[^/]*){3}", "[a-z](?=[A-Z0-9])|[A-Z](?=[0-9])|[0-9](?=[A-Za-z])", 5
 
 
 def peak_entropy(value: Column, window: int = WINDOW) -> Column:
@@ -72,8 +74,9 @@ def find_secrets(docs: DataFrame, window: int = WINDOW, allowed: list[str] | Non
     """Spans of secrets: ``doc_id, kind, start, end, added``.
 
     Strings in a known format come first (``added`` false); strings of high
-    entropy that overlap none of them and match no ``allowed`` pattern follow
-    with kind ``entropy``.  Needs ``doc_id`` and ``text``; a null text is empty.
+    entropy that overlap none of them follow with kind ``entropy``.  What an
+    ``allowed`` pattern matches does not count, and the names of a path count
+    one by one.  Needs ``doc_id`` and ``text``; a null text is empty.
     """
     value = F.col("value")
     long_enough = (F.when(F.col("kind") == "assign", F.length(F.regexp_extract(value, ASSIGNED, 1)) >= 8)
@@ -84,9 +87,12 @@ def find_secrets(docs: DataFrame, window: int = WINDOW, allowed: list[str] | Non
     base = found.where("kind <> 'entropy'")
     least = F.when(value.rlike(HEX_ONLY), HEX_BITS).otherwise(MIXED_BITS)
     suspects = apart_from(found.where("kind = 'entropy'"), base)
+    apart = " " * window  # no window reaches from one side to the other
+    is_path = value.rlike(PATH) & (F.regexp_count(value, F.lit(CHANGES)) * CHARACTERS_PER_CHANGE < F.length(value))
+    rest = F.when(is_path, F.regexp_replace(value, "/", apart)).otherwise(value)
     for pattern in ALLOWED if allowed is None else allowed:
-        suspects = suspects.where(~value.rlike(pattern))
-    suspects = suspects.where(peak_entropy(value, window) >= least)
+        rest = F.regexp_replace(rest, pattern, apart)
+    suspects = suspects.where(peak_entropy(rest, window) >= least)
     columns = ["doc_id", "kind", "start", "end"]
     return base.select(*columns, F.lit(False).alias("added")).unionByName(
         suspects.select(*columns, F.lit(True).alias("added")))
