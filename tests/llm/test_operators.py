@@ -59,6 +59,14 @@ def test_mix_stays_near_targets_and_repeats_itself(spark):
     assert mix_sources(docs.limit(0)).count() == 0
 
 
+def test_small_sources_meet_their_targets(spark):
+    alone = spark.createDataFrame([(1, "a", "w " * 300)], "doc_id long, source string, text string")
+    assert abs(mix_sources(alone).first().taken - 450) <= 64
+    rows = [(i, f"s{i:02}", "w " * 64) for i in range(30)] + [(99, "t", "w " * 6400)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    assert all(abs(r.taken - r.target) <= 32 for r in mix_sources(docs).collect())
+
+
 def test_strides_are_prime():
     assert all(p % 2 and all(p % d for d in range(3, int(p ** 0.5) + 1, 2)) for p in STRIDES)
 
