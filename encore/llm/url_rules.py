@@ -38,6 +38,17 @@ def path_of(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://[^/?#]*([^?#]*)", 1)
 
 
+def query_of(url: Column) -> Column:
+    """What stands between the first ``?`` after the host and the fragment; empty without ``://``."""
+    return F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://[^?#]*\?([^#]*)", 1)
+
+
+def _words(text: Column) -> Column:
+    """The words of a path or query, A-Z lower-cased, with percent signs decoded where they can be."""
+    plain = F.translate(F.coalesce(F.try_url_decode(text), text), ASCII_UPPER, ASCII_LOWER)
+    return F.filter(F.split(plain, r"[^\p{L}\p{M}\p{N}]+"), lambda x: x != "")
+
+
 def written_verdict(rules=SITE_RULES) -> Column:
     """The longest rule that fits ``host`` and ``path``, as ``(rule, verdict)``; null where none does."""
     chosen = F.lit(None)
@@ -49,11 +60,13 @@ def written_verdict(rules=SITE_RULES) -> Column:
 
 
 def address_parts() -> Column:
-    """What rules are mined over: each label of the host by its place, and each part of the path."""
+    """What rules are mined over: each label of the host by its place, each part of the path, and all words."""
     labels = F.transform(F.reverse(F.split("host", r"\.")), lambda x, i: F.concat(F.lit("host "), i, F.lit(" "), x))
     words = F.transform(F.split("host", r"[.-]"), lambda x: F.concat(F.lit("word "), x))
     path = F.transform(F.filter(F.split("path", "/"), lambda x: x != ""), lambda x: F.concat(F.lit("path "), x))
-    return F.array_distinct(F.concat(labels, words, path))
+    path_words = F.transform(_words(F.col("path")), lambda x: F.concat(F.lit("path "), x))
+    query_words = F.transform(_words(F.col("query")), lambda x: F.concat(F.lit("query "), x))
+    return F.array_distinct(F.concat(labels, words, path, path_words, query_words))
 
 
 def mine_block_rules(rated: DataFrame, support: float, least_pages: int, confidence: float) -> DataFrame:
@@ -80,8 +93,9 @@ def judge_addresses(pages: DataFrame, ratings: DataFrame, rules=SITE_RULES, supp
     or one without ``://`` has an empty host and path and is allowed.  Rows that
     repeat a ``page_id`` are judged each by its own address.
     """
-    sited = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
-    sited = sited.withColumn("parts", address_parts())
+    sited = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"),
+                         query_of(F.col("url")).alias("query"))
+    sited = sited.withColumn("parts", address_parts()).drop("query")
     rated = cut_lineage(sited.join(ratings, "page_id").select("parts", "bad"))
     index = mine_block_rules(rated, support, least_pages, confidence) if rated.take(1) else None
     judged = sited.withColumn("written", written_verdict(rules))

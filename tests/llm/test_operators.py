@@ -171,3 +171,11 @@ def test_address_rules(spark):
     assert got[7] == got[8] == ("", "", None, "allow") and got[9][2] is None and got[10][:2] == ("a.net", "")
     assert all(got[i][3] == ("block" if i % 2 else "allow") for i in range(260, 300))
     assert {r.verdict for r in judge_addresses(pages, ratings.limit(0)).where("rule is null").collect()} == {"allow"}
+
+
+def test_words_inside_paths_and_queries_make_rules(spark):
+    kinds = ["http://a.net/en/free-{}-{}.html", "http://a.net/list?Cat={}&n={}"]
+    urls = [(i, kinds[i // 2 % 2].format("casino" if i % 2 else "garden", i)) for i in range(240)]
+    pages = spark.createDataFrame(urls, "page_id long, url string")
+    ratings = spark.createDataFrame([(i, i % 2 == 1) for i in range(200)], "page_id long, bad boolean")
+    assert all((r.verdict == "block") == (r.page_id % 2 == 1) for r in judge_addresses(pages, ratings).collect())
