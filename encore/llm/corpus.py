@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +32,17 @@ def single_spaced(text: Column) -> Column:
     return F.regexp_replace(text, LOOSE_SPACE, " ")
 
 
+def in_slices(batch: pa.RecordBatch, sizes: pa.Array, most: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batch`` in order, in slices whose ``sizes`` add up to ``most``; a larger row stands alone."""
+    start, held = 0, 0
+    for i, size in enumerate(sizes.to_pylist()):
+        if held and held + size > most:
+            yield batch.slice(start, i - start)
+            start, held = i, 0
+        held += size
+    yield batch.slice(start)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write an intermediate table once to the shared work folder and read it back.
 

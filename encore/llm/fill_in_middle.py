@@ -18,39 +18,25 @@ the part they belong to and are put together again as lists, which are then join
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .corpus import corpus_table, whole_text
+from .corpus import corpus_table, in_slices, whole_text
 
 PREFIX, SUFFIX, MIDDLE = "<P>", "<S>", "<M>"
 MARK = "<[PSM]>"
 # One unit in UTF-8: letters, another ASCII character, or a longer character's bytes.
 UNIT = r"([A-Za-z]+|[\x00-\x7F]|[\xC0-\xFF][\x80-\xBF]+)"
 GAP = b"\xff"  # occurs in no UTF-8 text
-SLICE_BYTES = 8 << 20  # of text that are cut at a time; a longer text is cut alone
 
 
 def _remainder(a: pa.Array, b: pa.Array) -> pa.Array:
     return pc.subtract(a, pc.multiply(pc.divide(a, b), b))
 
 
-def _slices(batch: pa.RecordBatch, sizes: pa.Array) -> Iterator[pa.RecordBatch]:
-    """Rows of ``batch`` in order, at most ``SLICE_BYTES`` at a time."""
-    start, held = 0, 0
-    for i, size in enumerate(sizes.to_pylist()):
-        if held and held + size > SLICE_BYTES:
-            yield batch.slice(start, i - start)
-            start, held = i, 0
-        held += size
-    yield batch.slice(start)
-
-
 def cut_texts(texts: pa.Array, first: pa.Array, second: pa.Array) -> tuple[pa.Array, list[pa.Array]]:
     """The number of units of each text, and its prefix, middle and suffix.
 
@@ -105,7 +91,7 @@ def fill_in_middle(docs: DataFrame, seed: int = 1, plain_percent: int = 10, suff
 
     def per_batch(batches):
         for batch in batches:
-            for part in _slices(batch, pc.binary_length(batch.column(1))):
+            for part in in_slices(batch, pc.binary_length(batch.column(1))):
                 yield _arranged(part, plain_percent, suffix_first_percent)
 
     return rows.mapInArrow(per_batch, f"doc_id {rows.schema[0].dataType.simpleString()}, n long, form string, "

@@ -18,6 +18,7 @@ feed, nothing joins across the start of a word.  Words are then encoded on their
 
 from __future__ import annotations
 
+import codecs
 import math
 import os
 import re
@@ -33,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as piece_model
 
-from .corpus import corpus_table, whole_text
+from .corpus import corpus_table, in_slices, whole_text
 
 BLANK = "▁"  # stands for a blank inside pieces
 KNOWN_WORDS, KNOWN_PAIRS = 1 << 19, 1 << 18  # results that a worker keeps
@@ -180,12 +181,11 @@ class Encoder:
         return np.frombuffer(b"".join(map(self.known.__getitem__, words)), dtype=np.int32)
 
 
-def _readable(text: bytes) -> str:
-    """``text`` with every byte that belongs to no character replaced."""
-    try:
-        return text.decode()
-    except UnicodeDecodeError as error:
-        return (text[:error.start].decode() + "�" * (error.end - error.start)) + _readable(text[error.end:])
+def _replace_bytes(error: UnicodeDecodeError) -> tuple[str, int]:
+    return "\ufffd" * (error.end - error.start), error.end
+
+
+codecs.register_error("replace_bytes", _replace_bytes)  # every byte that belongs to no character
 
 
 @lru_cache(1)
@@ -217,13 +217,14 @@ def encode_texts(docs: DataFrame, model: bytes, end: bool = True) -> DataFrame:
         encoder = _encoder(sent.value)
         ending = [np.array([encoder.vocabulary.end_id], dtype=np.int32)] if end else []
         for batch in batches:
-            parts, ends = [np.zeros(0, dtype=np.int32)], [0]
-            for text in batch.column(1):
-                encoded = [encoder.encode(text.as_py()), *ending]
-                parts += encoded
-                ends.append(ends[-1] + sum(map(len, encoded)))
-            ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(parts)))
-            yield pa.RecordBatch.from_arrays([batch.column(0), ids], ["doc_id", "ids"])
+            for part in in_slices(batch, pc.binary_length(batch.column(1))):
+                found, ends = [np.zeros(0, dtype=np.int32)], [0]
+                for text in part.column(1):
+                    encoded = [encoder.encode(text.as_py()), *ending]
+                    found += encoded
+                    ends.append(ends[-1] + sum(map(len, encoded)))
+                ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(found)))
+                yield pa.RecordBatch.from_arrays([part.column(0), ids], ["doc_id", "ids"])
 
     rows = docs.select("doc_id", whole_text().alias("text"))
     return rows.mapInArrow(per_batch, f"doc_id {rows.schema[0].dataType.simpleString()}, ids array<int>")
@@ -241,16 +242,18 @@ def decode_texts(encoded: DataFrame, model: bytes) -> DataFrame:
         spelled = pa.array(vocabulary.spelled, pa.binary())
         first_blank = {i for piece, i in vocabulary.ids.items() if piece[0] == BLANK and vocabulary.leading_blank}
         for batch in batches:
-            ids = pc.fill_null(batch.column(1), pa.scalar([], batch.column(1).type))
-            shown = pa.ListArray.from_arrays(ids.offsets, spelled.take(ids.values))
-            texts = []
-            for text, numbers in zip(pc.binary_join(shown, b""), ids):
-                text = text.as_py()
-                if text[:1] == b" " and next(n.as_py() for n in numbers if vocabulary.spelled[n.as_py()]) in first_blank:
-                    text = text[1:]
-                texts.append(_readable(text))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())],
-                                             ["doc_id", "ids", "text"])
+            lengths = pc.fill_null(pc.list_value_length(batch.column(1)), 0)
+            for part in in_slices(batch, lengths, 1 << 20):
+                ids = pc.fill_null(part.column(1), pa.scalar([], part.column(1).type))
+                shown = pa.ListArray.from_arrays(pc.subtract(ids.offsets, ids.offsets[0]), spelled.take(ids.flatten()))
+                texts = []
+                for text, numbers in zip(pc.binary_join(shown, b""), ids):
+                    text = text.as_py()
+                    if text[:1] == b" " and next(n.as_py() for n in numbers if vocabulary.spelled[n.as_py()]) in first_blank:
+                        text = text[1:]
+                    texts.append(text.decode(errors="replace_bytes"))
+                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(texts, pa.string())],
+                                                 ["doc_id", "ids", "text"])
 
     rows = encoded.select("doc_id", "ids")
     return rows.mapInArrow(per_batch, f"doc_id {rows.schema[0].dataType.simpleString()}, ids array<int>, text string")
