@@ -162,6 +162,17 @@ def dense_keys(df: DataFrame, order_col: str, name: str, ranges: int | None = No
             .drop("_r"))
 
 
+def grow_keys(known: DataFrame, last: int):
+    """A numbering like :func:`dense_keys` that keeps the keys in ``known`` (natural id, key).
+
+    Rows with other ids get keys from ``last + 1`` on, in order of their ids.
+    """
+    def number(df: DataFrame, order_col: str, name: str) -> DataFrame:
+        fresh = dense_keys(df.join(known, order_col, "left_anti"), order_col, name)
+        return df.join(known, order_col).unionByName(fresh.withColumn(name, F.col(name) + F.lit(last).cast("bigint")))
+    return number
+
+
 def store_numbered(df: DataFrame, order_col: str, name: str, counted: str, rows: int, path: str) -> DataFrame:
     """Write ``df`` to ``path`` once and read it back with ``name`` = 1..n in order of ``order_col``.
 

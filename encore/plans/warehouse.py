@@ -18,7 +18,7 @@ from __future__ import annotations
 import posixpath
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import date_key
@@ -90,10 +90,10 @@ def repair_invoice_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- dimensions
 
-def dim_employee(employee: DataFrame) -> DataFrame:
+def dim_employee(employee: DataFrame, number=dense_keys) -> DataFrame:
     """Employee dimension: keys 1..n by id, N/A for missing contact fields,
-    the manager id as text ('0' when missing)."""
-    keyed = dense_keys(employee, "employee_id", "employee_key")
+    the manager id as text ('0' when missing).  ``number`` may give other keys."""
+    keyed = number(employee, "employee_id", "employee_key")
     return keyed.select(
         "employee_key", "employee_id",
         F.col("last_name").alias("employee_last_name"),
@@ -105,9 +105,9 @@ def dim_employee(employee: DataFrame) -> DataFrame:
         F.col("hire_date").alias("employee_hire_date"))
 
 
-def dim_customer(shopper: DataFrame) -> DataFrame:
+def dim_customer(shopper: DataFrame, number=dense_keys) -> DataFrame:
     """Customer dimension: keys 1..n by id, N/A for missing company and contact fields."""
-    keyed = dense_keys(shopper, "customer_id", "customer_key")
+    keyed = number(shopper, "customer_id", "customer_key")
     return keyed.select(
         "customer_key", "customer_id",
         F.col("first_name").alias("customer_first_name"),
@@ -117,7 +117,7 @@ def dim_customer(shopper: DataFrame) -> DataFrame:
 
 
 def dim_product(track: DataFrame, album: DataFrame, artist: DataFrame,
-                media_type: DataFrame, genre: DataFrame) -> DataFrame:
+                media_type: DataFrame, genre: DataFrame, number=dense_keys) -> DataFrame:
     """Product dimension: the catalogue flattened by inner joins, keys 1..n by track id.
 
     The planner broadcasts the tables whose size allows it.
@@ -129,7 +129,7 @@ def dim_product(track: DataFrame, album: DataFrame, artist: DataFrame,
                   "media_type_id", "inner")
             .join(genre.select("genre_id", F.col("name").alias("genre_name")),
                   "genre_id", "inner"))
-    keyed = dense_keys(flat, "track_id", "track_key")
+    keyed = number(flat, "track_id", "track_key")
     return keyed.select(
         "track_key", "track_id",
         F.col("name").alias("track_name"),
@@ -208,9 +208,13 @@ def drop_reasons(lines_keys: DataFrame, products: DataFrame) -> DataFrame:
             .orderBy("_order").drop("_order"))
 
 
+def sales_info_columns(billing=BILLING_FIELDS) -> list[Column]:
+    return [F.col("invoice_line_key"), F.col("invoice_line_id"), F.col("invoice_id"),
+            *[fill_missing(F.col(c)).alias(c) for c in billing]]
+
+
 def dim_sales_info_of(keyed: DataFrame, billing=BILLING_FIELDS) -> DataFrame:
-    return keyed.select("invoice_line_key", "invoice_line_id", "invoice_id",
-                        *[fill_missing(F.col(c)).alias(c) for c in billing])
+    return keyed.select(*sales_info_columns(billing))
 
 
 def fact_sales_of(keyed: DataFrame, track_keys: DataFrame) -> DataFrame:
@@ -334,9 +338,8 @@ def build_id(spark: SparkSession, source_dir: str) -> str:
     version id, so the folder tells which sources a build came from and a
     stopped run's partial folder is never reused or published.
     """
-    files = storage.source_files(spark, [table_path(source_dir, name) for name in STAGED_TABLES],
-                                 [SOURCE_SCHEMAS[name] for name in STAGED_TABLES])
-    return storage.fingerprint(source_dir, *sorted("|".join(map(str, row)) for row in files.collect()))
+    files = storage.source_files(spark, [table_path(source_dir, name) for name in STAGED_TABLES])
+    return storage.fingerprint(source_dir, storage.files_identity(files))
 
 
 def staged_sources(spark: SparkSession, source_dir: str, root: str) -> tuple[SourceTables, DataFrame]:

@@ -79,15 +79,16 @@ def _read_log(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
         return None
 
 
-def source_files(spark: SparkSession, paths, schemas) -> DataFrame:
-    """Path, size and modification time of every file behind the tables at ``paths``."""
-    parts = [spark.read.schema(schema).parquet(path).select(
-        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
-        for path, schema in zip(paths, schemas)]
-    files = parts[0]
-    for part in parts[1:]:
-        files = files.unionByName(part)
-    return files
+def source_files(spark: SparkSession, paths) -> DataFrame:
+    """Path, size and modification time of every file behind the tables at ``paths``, from the file listing alone."""
+    return spark.read.format("binaryFile").load(list(paths)).select(
+        F.col("path").alias("file_path"), F.col("length").alias("file_size"), F.col("modificationTime").alias("file_modification_time"))
+
+
+def files_identity(files: DataFrame) -> str:
+    """A name for a set of files as :func:`source_files` lists them."""
+    row = files.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()
+    return fingerprint(str(row[0]), str(row[1]))
 
 
 def latest_version(spark: SparkSession, table_dir: str) -> str | None:
