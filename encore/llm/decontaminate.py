@@ -7,6 +7,10 @@ benchmark items.  What filled the placeholders is then checked: within one
 passage every value of the item must be replaced in the same way wherever it
 occurs, as it is in a question that was given new parameters.  Where an item
 repeats a window, only the best aligned match of each place is compared.
+
+Any two tables of figures have windows of placeholders alone in common.  Such a
+window is therefore looked up by its values.  With other values it only
+counts beside windows with words that match at the same distance, and no more often than they do.
 """
 
 from __future__ import annotations
@@ -73,9 +77,17 @@ def window_hashes(words: list[bytes], length: int) -> np.ndarray:
     return value
 
 
+def slots_before(words: list[bytes]) -> np.ndarray:
+    """How many placeholders stand before each word, and in all."""
+    is_slot = np.fromiter((w in PLACEHOLDERS for w in words), dtype=bool, count=len(words))
+    return np.concatenate([[0], np.cumsum(is_slot)])
+
+
 def _windows(texts: DataFrame, key: str, length: int, wanted: np.ndarray | None = None) -> DataFrame:
     """The template windows of ``texts(<key>, text)``: place, hash and placeholder values of each.
 
+    A window of placeholders alone has the hash of its values.
+
     With ``wanted``, only windows whose hash passes that filter.
     """
     def per_batch(batches):
@@ -85,16 +97,22 @@ def _windows(texts: DataFrame, key: str, length: int, wanted: np.ndarray | None
                 text = text.as_py()
                 words = template_words(text)
                 hashes = window_hashes(words, length)
-                places = np.arange(len(hashes))
+                places, values = np.arange(len(hashes)), None
+                if sum(map(words.count, PLACEHOLDERS)) >= length:
+                    before = slots_before(words)
+                    bare = before[length:] - before[:-length] == length
+                    if bare.any():
+                        values = placeholder_values(text)
+                        hashes[bare] = window_hashes([v.encode() for v in values], length)[before[:-length][bare]]
                 if wanted is not None:
                     word = wanted[hashes >> np.uint64(64 - FILTER_WORD_BITS)]
                     bit = (hashes >> np.uint64(58 - FILTER_WORD_BITS)) & np.uint64(63)
                     places = np.flatnonzero((word >> bit) & np.uint64(1))
                 if not len(places):
                     continue
-                is_slot = np.fromiter((w in PLACEHOLDERS for w in words), dtype=bool, count=len(words))
-                before = np.concatenate([[0], np.cumsum(is_slot)])
-                values = placeholder_values(text) if before[-1] else []
+                before = slots_before(words)
+                if values is None:
+                    values = placeholder_values(text) if before[-1] else []
                 for at, value in zip(places.tolist(), hashes[places].view(np.int64).tolist()):
                     rows.append((name, at, value, values[before[at]:before[at + length]]))
             ids, at, value, slots = zip(*rows) if rows else ((), (), (), ())
@@ -122,7 +140,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window_words: int = 5, sim
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id`` and
     ``text``; other columns are ignored.  Returns ``doc_id, item_id, share``
     for each item of which a passage holds at least ``similarity`` of the
-    windows with consistent placeholders.  Null texts hold nothing.  Items of
+    windows with consistent placeholders.  Rows of numbers with hardly any words match only
+    where their numbers are equal.  Null texts hold nothing.  Items of
     fewer than ``window_words`` words are too short to tell and match nothing.
     Repeated rows count once.
     """
@@ -141,24 +160,38 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window_words: int = 5, sim
     shift = F.col("place") - F.col("item_place")
     met = found.join(item_side, "window").select(
         "doc_id", "item_id", "windows", "item_place", "item_slots", "slots", shift.alias("shift")).distinct()
+    bare_items = item_side.where(F.size("item_slots") == window_words).select("item_id", "item_place", "item_slots")
+    if not bare_items.isEmpty():
+        met = cut_lineage(met)
+        anchored = met.where(F.size("item_slots") < window_words).select("doc_id", "item_id", "windows", "shift").distinct()
+        beside = anchored.join(bare_items, "item_id").withColumn("place", F.col("item_place") + F.col("shift"))
+        again = _windows(texts.join(beside, "doc_id", "left_semi"), "doc_id", window_words).where(F.size("slots") == window_words)
+        met = met.unionByName(beside.join(again.select("doc_id", "place", "slots"), ["doc_id", "place"]).select(met.columns)).distinct()
+    met = met.withColumn("bare", (F.size("item_slots") == window_words) & (F.col("item_slots") != F.col("slots")))
     # an unbroken run of matches is better aligned than a chance match of a window that the item repeats
     line = Window.partitionBy("doc_id", "item_id", "shift")
     met = met.withColumn("run", F.col("item_place") - F.dense_rank().over(line.orderBy("item_place")))
     met = met.withColumn("length", F.count("*").over(Window.partitionBy("doc_id", "item_id", "shift", "run")))
     met = cut_lineage(met.withColumn("swap", F.arrays_zip("item_slots", "slots")))
     share = F.col("held") / F.col("windows")
+
+    def held_of(worded, bare):
+        return (worded + F.least(worded, bare)).alias("held")
+
     consistent = F.size(F.array_distinct(F.col("swaps.item_slots"))) == F.size("swaps")
     swaps = F.array_distinct(F.flatten(F.collect_set("swap"))).alias("swaps")
-    unbroken = met.groupBy("doc_id", "item_id", "windows", "shift").agg(F.count_distinct("item_place").alias("held"), swaps)
+    unbroken = met.groupBy("doc_id", "item_id", "windows", "shift").agg(
+        held_of(F.count_distinct(F.when(~F.col("bare"), F.col("item_place"))),
+                F.count_distinct(F.when(F.col("bare"), F.col("item_place")))), swaps)
     # where words were put in or left out, matches of one passage still lie within an item's length
     # of each other: in one of two overlapping cells
     offset = F.col("shift") / (2 * F.col("windows"))
     best = met.withColumn("cell", F.explode(F.array(F.floor(offset) * 2, F.floor(offset + 0.5) * 2 + 1))).groupBy(
         "doc_id", "item_id", "windows", "cell", "item_place").agg(
-        F.max_by("swap", F.struct("length", "shift")).alias("swap"),
+        F.max_by("swap", F.struct("length", "shift")).alias("swap"), F.max_by("bare", F.struct("length", "shift")).alias("bare"),
         F.max((F.col("item_slots") == F.col("slots")).cast("int")).alias("same"))
     passages = best.groupBy("doc_id", "item_id", "windows", "cell").agg(
-        F.count("*").alias("held"), F.sum("same").alias("same"), swaps)
+        held_of(F.count_if(~F.col("bare")), F.count_if("bare")), F.sum("same").alias("same"), swaps)
     held = [unbroken.where(consistent), passages.where(consistent),
             passages.select("doc_id", "item_id", "windows", F.col("same").alias("held"))]  # word for word
     columns = ["doc_id", "item_id", share.alias("share")]

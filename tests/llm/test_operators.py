@@ -100,6 +100,19 @@ def test_items_that_repeat_a_window_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in find_leaks(docs, items).collect()} == {(1, 1), (2, 1), (4, 3), (5, 3)}
 
 
+def test_tables_of_figures_match_only_equal_numbers(spark):
+    rng = random.Random(6)
+    def figures(n):
+        return " ".join(str(rng.randrange(10000)) for _ in range(n))
+    series, long = "2 4 8 16 32 64 128", f"add these up: {figures(40)}"
+    items = spark.createDataFrame([(1, series), (2, long), (3, "Ann Bob Cid Dan Eve Fay Gus")], "item_id long, text string")
+    docs = spark.createDataFrame([
+        (1, "sales by region 17 23 99 4 1821 77 31 612 8 total"), (2, figures(50)), (3, f"add these up: {figures(40)}"), (4, figures(3000)),
+        (5, f"total {figures(20)} {series} {figures(20)}"), (6, f"{figures(9)} so {long}"), (7, "then Hal Ida Jon Kim Lea Max Ned Ole left")],
+        "doc_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in find_leaks(docs, items).collect()} == {(5, 1), (6, 2)}
+
+
 def test_units_and_names_after_numbers_are_placeholders(spark):
     assert template_words(b"runs 120 km  with 5 Annas, 3kg Tom") == b"runs <n> <u> with <n> <name> <n> <u> <name>".split()
     assert placeholder_values(b"runs 120 km  with 5 Annas, 3kg Tom") == ["120", "km", "5", "annas", "3", "kg", "tom"]
