@@ -9,6 +9,8 @@ rule is blocked; parts look up their rules in an inverted index.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,19 +71,31 @@ def address_parts() -> Column:
     return F.array_distinct(F.concat(labels, words, path, path_words, query_words))
 
 
-def mine_block_rules(rated: DataFrame, support: float, least_pages: int, confidence: float) -> DataFrame:
-    """Combinations of parts that mark bad pages: ``combination, size, part``, one row per part.
+def mine_block_rules(rated: DataFrame, support: float, least_pages: int, confidence: float) -> tuple[DataFrame, DataFrame] | None:
+    """Combinations of parts that mark bad pages, or None where there can be none.
 
-    ``rated`` has ``parts`` and ``bad``.  A rule must hold for ``support`` as a share
+    ``rated`` has ``row, parts, bad``.  A rule must hold for ``support`` as a share
     of the rated pages and for ``least_pages`` of them, and ``confidence`` is the
     least share of bad pages among those with its parts.
+
+    Parts that occur on exactly the same rated pages count as one item, or the subsets
+    of a site's common parts would all become rules.  Returns ``part, item`` and the
+    rules as ``combination, size, item``; any part of an item stands for it.
     """
-    support = max(support, least_pages / max(1, rated.count()))
-    baskets = rated.select(F.when(F.col("bad"), F.array_append("parts", F.lit(BAD))).otherwise(F.col("parts")).alias("items"))
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(baskets)
-    return model.associationRules.where(F.array_contains("consequent", BAD)).select(
+    least = max(math.ceil(support * rated.count()), least_pages)
+    used = rated.select("row", "bad", F.explode("parts").alias("part"))
+    pages = [F.bit_xor(F.xxhash64(F.lit(i), "row")).alias(f"pages_{i}") for i in (0, 1)]
+    frequent = used.groupBy("part").agg(F.count_if("bad").alias("hits"), *pages).where(F.col("hits") >= least)
+    items = cut_lineage(frequent.groupBy("pages_0", "pages_1").agg(F.min("part").alias("item"), F.collect_list("part").alias("parts"))
+                        .select(F.explode("parts").alias("part"), "item"))
+    if items.isEmpty():
+        return None
+    baskets = cut_lineage(used.join(items, "part").groupBy("row", "bad").agg(F.collect_set("item").alias("items")).select(
+        F.when(F.col("bad"), F.array_append("items", F.lit(BAD))).otherwise(F.col("items")).alias("items")))
+    model = FPGrowth(itemsCol="items", minSupport=(least - 0.5) / baskets.count(), minConfidence=confidence).fit(baskets)
+    return items, model.associationRules.where(F.array_contains("consequent", BAD)).select(
         F.array_join(F.array_sort("antecedent"), "\n").alias("combination"), F.size("antecedent").alias("size"),
-        F.explode("antecedent").alias("part"))
+        F.explode("antecedent").alias("item"))
 
 
 def judge_addresses(pages: DataFrame, ratings: DataFrame, rules=SITE_RULES, support: float = 0.002,
@@ -96,14 +110,16 @@ def judge_addresses(pages: DataFrame, ratings: DataFrame, rules=SITE_RULES, supp
     sited = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"),
                          query_of(F.col("url")).alias("query"))
     sited = sited.withColumn("parts", address_parts()).drop("query")
-    rated = cut_lineage(sited.join(ratings, "page_id").select("parts", "bad"))
-    index = mine_block_rules(rated, support, least_pages, confidence) if rated.take(1) else None
+    rated = cut_lineage(sited.join(ratings, "page_id").select(F.monotonically_increasing_id().alias("row"), "parts", "bad"))
+    mined = mine_block_rules(rated, support, least_pages, confidence)
     judged = sited.withColumn("written", written_verdict(rules))
     blocked = F.lit(False)
-    if index is not None:
+    if mined is not None:
+        items, index = mined
         # equal sets of parts are looked up once
         undecided = judged.where("written is null").select("parts").distinct()
-        bad_sites = undecided.select("parts", F.explode("parts").alias("part")).join(index, "part").groupBy(
+        held = undecided.select("parts", F.explode("parts").alias("part")).join(items, "part").select("parts", "item").distinct()
+        bad_sites = held.join(index, "item").groupBy(
             "parts", "combination", "size").count().where("count = size").select("parts").distinct()
         judged = judged.join(bad_sites.withColumn("mined", F.lit(True)), "parts", "left")
         blocked = F.coalesce("mined", F.lit(False))

@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import random
 import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from encore.llm.chat import format_conversations, format_turns, read_turns, summarize_formatted
 from encore.llm.decontaminate import find_leaks, placeholder_values, template_words
 from encore.llm.exact_dedup import exact_duplicates
 from encore.llm.mixing import STRIDES, mix_sources
 from encore.llm.quality import graded_labels, judge_quality, select_quality, train_quality_model
-from encore.llm.url_rules import judge_addresses
+from encore.llm.url_rules import address_parts, host_of, judge_addresses, path_of, query_of
 
 
 def test_exact_duplicates_match_plain_grouping(spark):
@@ -192,3 +194,31 @@ def test_words_inside_paths_and_queries_make_rules(spark):
     pages = spark.createDataFrame(urls, "page_id long, url string")
     ratings = spark.createDataFrame([(i, i % 2 == 1) for i in range(200)], "page_id long, bad boolean")
     assert all((r.verdict == "block") == (r.page_id % 2 == 1) for r in judge_addresses(pages, ratings).collect())
+
+
+def test_mined_rules_match_every_subset_tried_in_turn(spark):
+    rng = random.Random(9)
+    urls = [f"http://{rng.choice('ab')}.net/{rng.choice('cd')}/{rng.choice('ef')}?{rng.choice('gh')}" for _ in range(300)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    ratings = {i: rng.random() < (0.95 if "a.net/c" in u or "/f?g" in u else 0.3) for i, u in enumerate(urls[:200])}
+    url = {"host": host_of, "path": path_of, "query": query_of}
+    parts = dict(pages.select("page_id", *[f(F.col("url")).alias(n) for n, f in url.items()]).select("page_id", address_parts()).collect())
+    blocked = set()
+    for i in range(300):
+        for size in range(1, len(parts[i]) + 1):
+            for some in itertools.combinations(parts[i], size):
+                rated = [bad for j, bad in ratings.items() if set(some) <= set(parts[j])]
+                if sum(rated) >= 20 and sum(rated) >= 0.8 * len(rated):
+                    blocked.add(i)
+        if i > 60:
+            break  # every address has occurred by then
+    same = {urls[i] for i in blocked}
+    judged = judge_addresses(pages, spark.createDataFrame(list(ratings.items()), "page_id long, bad boolean")).collect()
+    assert same and {r.page_id for r in judged if r.verdict == "block"} == {i for i, u in enumerate(urls) if u in same}
+
+
+def test_sites_with_many_common_parts_are_mined(spark):
+    shared = "/".join(f"part{i}" for i in range(30))
+    pages = spark.createDataFrame([(i, f"http://bad.net/{shared}/{i}") for i in range(220)], "page_id long, url string")
+    ratings = spark.createDataFrame([(i, True) for i in range(200)], "page_id long, bad boolean")
+    assert {r.verdict for r in judge_addresses(pages, ratings).collect()} == {"block"}
