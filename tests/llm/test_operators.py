@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from encore.llm.chat import format_conversations, format_turns, read_turns, summarize_formatted
 from encore.llm.decontaminate import find_leaks, placeholder_values, template_words
 from encore.llm.exact_dedup import exact_duplicates
-from encore.llm.mixing import STRIDES, mix_sources
+from encore.llm.mixing import draw_slots, mix_sources, permuted
 from encore.llm.quality import graded_labels, judge_quality, select_quality, train_quality_model
 from encore.llm.url_rules import address_parts, host_of, judge_addresses, path_of, query_of
 
@@ -69,8 +69,22 @@ def test_small_sources_meet_their_targets(spark):
     assert all(abs(r.taken - r.target) <= 32 for r in mix_sources(docs).collect())
 
 
-def test_strides_are_prime():
-    assert all(p % 2 and all(p % d for d in range(3, int(p ** 0.5) + 1, 2)) for p in STRIDES)
+@pytest.mark.parametrize("size", [1, 2, 3, 6, 7, 35, 1000])
+def test_every_pass_takes_each_block_once_in_another_order(spark, size):
+    sources = spark.createDataFrame([(0, size, 4.0 * size)], "source_no int, blocks long, expected double")
+    slots = draw_slots(sources, 8, 4, 7).orderBy("slot").collect()
+    passes = [[s.block for s in slots[i * size:(i + 1) * size]] for i in range(4)]
+    assert len(slots) == 4 * size and all(sorted(p) == list(range(size)) for p in passes)
+    assert size < 6 or len(set(map(tuple, passes))) > 1
+    assert size < 1000 or all(400 < sum(s.shard == k for s in slots) < 600 for k in range(8))
+
+
+def test_places_among_many_blocks(spark):
+    size = 5 * 10 ** 9
+    ids = spark.range(20000).select((F.col("id") * 249999).alias("id"))
+    places = [r[0] for r in ids.select(permuted(F.col("id"), F.lit(size), F.lit(1))).collect()]
+    assert len(set(places)) == 20000 and min(places) >= 0 and max(places) < size
+    assert abs(sum(places) / 20000 - size / 2) < size / 50
 
 
 ITEM = "A train leaves Boston at 9 with 120 passengers and at the next stop 120 km later meets Anna who carries 9 heavy bags"

@@ -26,7 +26,9 @@ def test_each_stage_drops_what_it_should(spark, tmp_path):
     long = prose(3000)
     rows += [(500, rows[1][1]), (501, rows[1][1].replace(" ", "\n")), (502, long), (503, long + " end"),
              (504, prose(40) + " " + item), (505, None), (506, None), (507, "short"), (507, "short")]
-    docs = spark.createDataFrame([(i, t, f"s{i % 3}", i) for i, t in rows], "doc_id long, text string, source string, copies int")
+    # extra columns named like those that the stages work with
+    docs = spark.createDataFrame([(i, t, f"s{i % 3}", i, f"d{i}") for i, t in rows],
+                                 "doc_id long, text string, source string, key long, text_sha256 string")
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
@@ -34,6 +36,7 @@ def test_each_stage_drops_what_it_should(spark, tmp_path):
     for name, stage in corpus_pipeline.STAGES[:-1]:
         kept = stage(spark, kept, str(tmp_path))
         assert kept.columns == docs.columns, name
+    assert all(r.key == r.doc_id and r.text_sha256 == f"d{r.doc_id}" for r in kept.collect())
     left = sorted(r.doc_id for r in kept.collect())
     assert left == sorted([i for i in range(400) if i % 4] + [502, 505, 507])
     mix = corpus_pipeline.run(spark, str(tmp_path))
