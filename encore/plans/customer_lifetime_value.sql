@@ -18,7 +18,7 @@ sales AS (
   SELECT l.invoice_line_id, l.invoice_id, i.customer_id, s.employee_id,
          CAST(i.invoice_date AS DATE) AS day, l.quantity, l.unit_price,
          l.unit_price * l.quantity AS amount,
-         upper(trim(coalesce(i.billing_country, 'N/A'))) AS country,
+         upper(regexp_replace(coalesce(i.billing_country, 'N/A'), '^[\x{09}-\x{0d}\x{1c}-\x{20}\x{85}\p{Z}]+|[\x{09}-\x{0d}\x{1c}-\x{20}\x{85}\p{Z}]+$', '', 'g')) AS country,
          p.track_id, p.track_name, p.artist_id, p.artist_name, p.media_type_name, p.genre_name
   FROM lines l
   JOIN inv i ON i.invoice_id = l.invoice_id

@@ -69,8 +69,8 @@ def write_version(df: DataFrame, table_dir: str, partition_by=None) -> DataFrame
     return written
 
 
-def _read_log(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
-    """The rows of a log, or None before its first entry; any other failure is raised."""
+def read_if_written(spark: SparkSession, path: str, schema) -> DataFrame | None:
+    """The rows at ``path``, or None before the first are written; any other failure is raised."""
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException as error:
@@ -93,7 +93,7 @@ def files_identity(files: DataFrame) -> str:
 
 def latest_version(spark: SparkSession, table_dir: str) -> str | None:
     """Path of the newest logged version, or None before the first write."""
-    log = _read_log(spark, _log(table_dir), "path string, written_ms bigint")
+    log = read_if_written(spark, _log(table_dir), "path string, written_ms bigint")
     row = log.orderBy(F.col("written_ms").desc(), F.col("path").desc()).limit(1).first() if log else None
     return row["path"] if row else None
 
@@ -120,6 +120,6 @@ def publish(spark: SparkSession, root: str, build_path: str) -> None:
 
 def published_build(spark: SparkSession, root: str) -> str | None:
     """The build folder readers should use, or None before the first publication."""
-    log = _read_log(spark, posixpath.join(root, "published"), "build_path string, published_ms bigint")
+    log = read_if_written(spark, posixpath.join(root, "published"), "build_path string, published_ms bigint")
     row = log.orderBy(F.col("published_ms").desc()).limit(1).first() if log else None
     return row["build_path"] if row else None

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from encore.functions.dates import age_years, as_date_literal
 from encore.functions.numeric import round_half_even, truncated_mean
+from encore.functions.text import normalized_key
 
 
 def test_age_on_leap_day_birthdays(spark):
@@ -36,3 +37,9 @@ def test_round_half_even_matches_numpy(spark):
     got = [r[0] for r in df.select(round_half_even(F.col("x"), 2)).collect()]
     want = np.round(np.array(values), 2).tolist()
     assert got == want
+
+
+def test_values_that_differ_in_white_space_and_case_share_a_key(spark):
+    values = ["Canada", " canada\t", "\nCANADA\r\n", "\u00a0Canada\u3000", "\x0bCanada\x1f"]
+    keys = spark.createDataFrame([(v,) for v in values], "v string").select(normalized_key(F.col("v"))).distinct().collect()
+    assert [r[0] for r in keys] == ["CANADA"]
