@@ -36,3 +36,9 @@ def test_grid_scores_keep_grid_order_and_pick_the_first_best(spark):
     for i, k in ((0, 3), (2, 5)):
         pred = modelling._fit_predict("knn", {"n_neighbors": k}, train, held)
         assert abs(shared[i] - modelling._accuracy(pred)) < 1e-12
+
+
+def test_a_large_cohort_is_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(modelling, "TASK_ROWS", 20)
+    cohort = frame(spark).drop("fold").withColumn("performance_label_encoded", F.col("label"))
+    assert modelling.with_folds_and_split(cohort).rdd.getNumPartitions() == 5
