@@ -61,6 +61,16 @@ def test_mix_stays_near_targets_and_repeats_itself(spark):
     assert mix_sources(docs.limit(0)).count() == 0
 
 
+def test_every_shard_draws_its_own_part_of_the_mix(spark):
+    docs = spark.createDataFrame([(i, "ab"[i % 2], "w " * 640) for i in range(64)], "doc_id long, source string, text string")
+    drawn = {}
+    for r in mix_sources(docs, shards=4).collect():
+        assert r.taken == sum(s.words for s in r.shards)
+        for s in r.shards:
+            drawn[r.doc_id % 2, s.shard] = drawn.get((r.doc_id % 2, s.shard), 0) + s.words
+    assert len(drawn) == 8 and len(set(drawn.values())) > 2  # drawn at random, not dealt evenly
+
+
 def test_small_sources_meet_their_targets(spark):
     alone = spark.createDataFrame([(1, "a", "w " * 300)], "doc_id long, source string, text string")
     assert abs(mix_sources(alone).first().taken - 450) <= 64
